@@ -14,9 +14,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_date(c: Column | str, formats: Sequence[str] = ("yyyy-MM-dd",)) -> Column:
+ISO_DATE = "yyyy-MM-dd"
+
+
+def parse_iso_date(c: Column | str) -> Column:
+    """Strict ``yyyy-MM-dd`` parse: exactly ten characters with dashes in place, then a plain
+    cast (much cheaper than a pattern-based parse). Impossible dates such as 29 February of
+    a common year give null."""
+    c = _col(c)
+    shaped = (F.length(c) == 10) & (F.substring(c, 5, 1) == "-") & (F.substring(c, 8, 1) == "-")
+    return F.when(shaped, c.try_cast("date"))
+
+
+def parse_date(c: Column | str, formats: Sequence[str] = (ISO_DATE,)) -> Column:
     """Parse text as a date by the first format that fits; text that fits none gives null."""
-    parsed = [F.try_to_date(_col(c), fmt) for fmt in formats]
+    parsed = [parse_iso_date(c) if fmt == ISO_DATE else F.try_to_date(_col(c), fmt) for fmt in formats]
     return parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
 
 

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 # Cell values that a spreadsheet export uses for a missing value (after trimming).
 DEFAULT_NULL_TOKENS = ("", "NA")
+# Characters trimmed from both ends of a raw cell: the space and the no-break space that
+# spreadsheet tools write as padding. A short set keeps the trim cheap.
+SPACES = " \u00a0"
 
 
 def _col(c: Column | str) -> Column:
@@ -17,11 +20,16 @@ def _col(c: Column | str) -> Column:
 
 
 def clean_token(c: Column | str, null_tokens: Iterable[str] = DEFAULT_NULL_TOKENS) -> Column:
-    """Trim a raw text cell and turn missing-value tokens into null."""
-    trimmed = F.trim(_col(c))
+    """Trim spaces from both ends of a raw text cell and turn missing-value tokens into null."""
+    trimmed = trim_space(c)
     return F.when(~trimmed.isin(list(null_tokens)), trimmed)
 
 
+def trim_space(c: Column | str) -> Column:
+    """Remove spaces and no-break spaces from both ends."""
+    return F.btrim(_col(c), F.lit(SPACES))
+
+
 def normalize_text(c: Column | str, space: str | None = None, remove: Sequence[str] = ()) -> Column:
     """Lower-case text; optionally replace spaces by ``space`` and drop characters in ``remove``."""
     out = F.lower(_col(c))

@@ -26,7 +26,7 @@ from cohortkit.operators.clean import any_below, mask_invalid
 from cohortkit.operators.events import enrich
 from cohortkit.operators.ordered import DEFAULT_CHUNK_ROWS, DEFAULT_HOT_ROWS, fill_down, sequence_events
 from cohortkit.plans import study as S
-from cohortkit.sources.sheet import SheetColumn, load_dictionary, type_sheet
+from cohortkit.sources.sheet import SheetColumn, load_dictionary, type_cell, type_sheet
 
 
 def _any_not_null(cols) -> Column:
@@ -88,16 +88,28 @@ class Cohort:
         """Typed rows holding a negative number, for review; they stay in the data."""
         return self.typed.where(any_below(S.AUDITED_NUMBERS, 0))
 
+    def _cleaned(self, typed: DataFrame) -> DataFrame:
+        masked = mask_invalid(typed, S.MASKED_NUMBERS, lower=0)
+        return masked.withColumns({c: F.lower(F.col(c)) for c in self.text_columns})
+
     @cached_property
     def clean(self) -> DataFrame:
         """Typed rows with negative numbers blanked and text lower-cased. Nothing is dropped."""
-        masked = mask_invalid(self.typed, S.MASKED_NUMBERS, lower=0)
-        return masked.withColumns({c: F.lower(F.col(c)) for c in self.text_columns})
+        return self._cleaned(self.typed)
 
     @cached_property
     def owned(self) -> DataFrame:
-        """Clean rows with ``owner``: the id of the nearest row at or before it in its file."""
-        return fill_down(self.clean, S.KEY, S.ORDER, within=["export_file"], out="owner", chunk_rows=self.chunk_rows)
+        """Clean rows with ``owner``: the id of the nearest row at or before it in its file.
+
+        Only the id is typed before the fill-down; the other cells are typed after its
+        shuffle, so that work is spread over the shuffle's partitions whatever the layout
+        of the stored files."""
+        key = type_cell(F.col(S.KEY), "integer", wide_integer=True)
+        filled = fill_down(
+            self.raw.withColumn("_key", key), "_key", S.ORDER, within=["export_file"], out="owner", chunk_rows=self.chunk_rows
+        ).drop("_key")
+        typed = type_sheet(filled, self.dictionary, wide_integers=(S.KEY,), units=S.FOLLOW_UP_UNIT, keep=("owner",))
+        return self._cleaned(typed)
 
     @cached_property
     def orphans(self) -> DataFrame:

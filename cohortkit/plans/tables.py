@@ -7,14 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions import clean_token, years_between
+from cohortkit.functions import years_between
 from cohortkit.operators.events import enrich, first_event_all_ties, first_line, nth_value, transition_kind
 from cohortkit.operators.nested import empty_if_null, nest
 from cohortkit.operators.ordered import fill_down, with_row_number
 from cohortkit.operators.stats import profile_numeric
 from cohortkit.plans import study as S
 from cohortkit.plans.cohort import Cohort, _all_null, _any_not_null, kin_key
-from cohortkit.sources.sheet import type_cell
+from cohortkit.sources.sheet import cast_cell, sheet_tokens
 
 SHEET_COLUMNS = [
     "row_no", "site", "export_file", "id", "age_dx", "fam_hx", "eth", "last_fu", "last_fu_origin", "fu_years",
@@ -238,14 +238,13 @@ def site_quality_summary(c: Cohort) -> DataFrame:
     Flags are computed from the raw cells in one projection, ownership by one fill-down of a
     narrow table, and all counts by one aggregate."""
     types = {col.name: col.type for col in c.dictionary}
-    typed = {
-        n: type_cell(F.col(n), types[n], n == S.KEY, S.FOLLOW_UP_UNIT.get(n)) for n in set(S.AUDITED_NUMBERS) | set(S.SUBJECT_FIELDS)
-    }
+    tokens = sheet_tokens(c.raw, list(types))
+    typed = {n: cast_cell(F.col(n), types[n], n == S.KEY, S.FOLLOW_UP_UNIT.get(n)) for n in set(S.AUDITED_NUMBERS) | set(S.SUBJECT_FIELDS)}
     masked = {n: F.when(typed[n] >= 0, typed[n]) if n in S.MASKED_NUMBERS else typed[n] for n in S.SUBJECT_FIELDS}
     negative = reduce(lambda a, b: a | b, [F.coalesce(typed[n] < 0, F.lit(False)) for n in S.AUDITED_NUMBERS])
-    blank = reduce(lambda a, b: a & b, [clean_token(F.col(n)).isNull() for n in types])
+    blank = reduce(lambda a, b: a & b, [F.col(n).isNull() for n in types])
     subject_field = reduce(lambda a, b: a | b, [masked[n].isNotNull() for n in S.SUBJECT_FIELDS])
-    flags = c.raw.select(
+    flags = tokens.select(
         S.ORDER, "site", "export_file", typed[S.KEY].alias(S.KEY),
         negative.alias("_negative"), blank.alias("_blank"), subject_field.alias("_subject_field"),
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortkit.functions.dates import parse_date
-from cohortkit.functions.text import DEFAULT_NULL_TOKENS, clean_token, parse_quantity
+from cohortkit.functions.text import DEFAULT_NULL_TOKENS, clean_token, parse_quantity, trim_space
 
 BOOKKEEPING = ("row_no", "site", "export_file")
 
@@ -38,15 +38,8 @@ def dictionary_from_rows(rows: Iterable[tuple[int, str, str]]) -> list[SheetColu
     return sorted((SheetColumn(int(p), n, t) for p, n, t in rows), key=lambda c: c.position)
 
 
-def type_cell(
-    raw: Column,
-    declared: str,
-    wide_integer: bool = False,
-    unit: str | None = None,
-    null_tokens: Iterable[str] = DEFAULT_NULL_TOKENS,
-) -> Column:
-    """Trim a text cell, null its missing-value tokens and cast it to its declared type."""
-    cell = clean_token(raw, null_tokens)
+def cast_cell(cell: Column, declared: str, wide_integer: bool = False, unit: str | None = None) -> Column:
+    """Cast an already trimmed, token-cleaned text cell to its declared type."""
     if unit is not None:
         return parse_quantity(cell, unit, "double")
     kind = declared.lower()
@@ -61,26 +54,50 @@ def type_cell(
     raise ValueError(f"unknown declared type {declared!r}")
 
 
+def type_cell(
+    raw: Column,
+    declared: str,
+    wide_integer: bool = False,
+    unit: str | None = None,
+    null_tokens: Iterable[str] = DEFAULT_NULL_TOKENS,
+) -> Column:
+    """Trim a text cell, null its missing-value tokens and cast it to its declared type."""
+    return cast_cell(clean_token(raw, null_tokens), declared, wide_integer, unit)
+
+
+def sheet_tokens(
+    raw: DataFrame, names: Sequence[str], null_tokens: Iterable[str] = DEFAULT_NULL_TOKENS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Raw cells trimmed and with missing-value tokens as null, still as text.
+
+    Trimming and token removal are two projections: each trimmed value is computed once and
+    then tested, which keeps the generated code of wide sheets small."""
+    books = [c for c in BOOKKEEPING if c in raw.columns]
+    tokens = list(null_tokens)
+    trimmed = raw.select(*books, *[trim_space(F.col(n)).alias(n) for n in names], *keep)
+    return trimmed.select(*books, *[F.when(~F.col(n).isin(tokens), F.col(n)).alias(n) for n in names], *keep)
+
+
 def type_sheet(
     raw: DataFrame,
     dictionary: Sequence[SheetColumn],
     wide_integers: Iterable[str] = ("id",),
     units: Mapping[str, str] | None = None,
     null_tokens: Iterable[str] = DEFAULT_NULL_TOKENS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Type every dictionary column of a raw text sheet in one projection.
+    """Type every dictionary column of a raw text sheet.
 
     ``wide_integers`` are integer columns read as 64-bit; ``units`` maps a column to a unit
-    suffix that is removed before the value is parsed as a double.
+    suffix that is removed before the value is parsed as a double; ``keep`` names extra
+    columns passed through unchanged.
     """
     units = dict(units or {})
     wide = set(wide_integers)
-    cells = [
-        type_cell(F.col(c.name), c.type, c.name in wide, units.get(c.name), null_tokens).alias(c.name)
-        for c in dictionary
-    ]
-    keep = [F.col(c) for c in BOOKKEEPING if c in raw.columns]
-    return raw.select(*keep, *cells)
+    tokens = sheet_tokens(raw, [c.name for c in dictionary], null_tokens, keep)
+    cells = [cast_cell(F.col(c.name), c.type, c.name in wide, units.get(c.name)).alias(c.name) for c in dictionary]
+    books = [F.col(c) for c in BOOKKEEPING if c in raw.columns]
+    return tokens.select(*books, *cells, *[F.col(c) for c in keep])
 
 
 def read_sheet_parquet(spark: SparkSession, path: str) -> DataFrame:
