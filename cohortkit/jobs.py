@@ -26,6 +26,11 @@ def _cohort(spark: SparkSession, root: str) -> Cohort:
     return Cohort.from_tables(spark, root)
 
 
+def _shared_cohort(spark: SparkSession, root: str, out: str) -> Cohort:
+    """Cohort with its working tables written below ``out``, for jobs with many outputs."""
+    return _cohort(spark, root).persist(f"{out}/tables")
+
+
 def _persisted(spark: SparkSession, df: DataFrame, path: str, partition_by=()) -> DataFrame:
     save_snapshot(df, path, partition_by)
     return load_snapshot(spark, path).select(*df.columns)
@@ -183,8 +188,9 @@ def write_tidy_cohort(c: Cohort, out: str) -> dict[str, str]:
 
 def tidy_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Clean nested row per subject with its cohort label, persisted partitioned by label."""
-    c = _cohort(spark, root)
-    paths = write_tidy_cohort(c, new_output_dir(spark, "tidy_cohort"))
+    out = new_output_dir(spark, "tidy_cohort")
+    c = _shared_cohort(spark, root, out)
+    paths = write_tidy_cohort(c, out)
     return load_snapshot(spark, paths["cohort"]).select(*T.nested_cohort(c).columns)
 
 
@@ -329,8 +335,8 @@ def time_to_event_table(spark, root):
 
 def upgrade_free_survival(spark, root):
     """Kaplan-Meier curve of the G1 cohort, read from the cohort snapshot's g1 part only."""
-    c = _cohort(spark, root)
-    paths = write_tidy_cohort(c, new_output_dir(spark, "upgrade_free_survival"))
+    out = new_output_dir(spark, "upgrade_free_survival")
+    paths = write_tidy_cohort(_shared_cohort(spark, root, out), out)
     g1 = load_snapshot(spark, paths["cohort"], where={"cohort": "g1"})
     return V.upgrade_free_survival(time_to_event_from_snapshot(g1))
 
@@ -361,7 +367,7 @@ def km_curve_by_site(spark, root):
 
 def _report_job(spark, root, name, build, sections):
     out = new_output_dir(spark, name)
-    table = _persisted(spark, build(_cohort(spark, root), sections), f"{out}/table")
+    table = _persisted(spark, build(_shared_cohort(spark, root, out), sections), f"{out}/table")
     write_csv(table, f"{out}/csv")
     return table
 

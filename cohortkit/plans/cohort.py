@@ -71,6 +71,38 @@ class Cohort:
         kin = spark.read.parquet(f"{root}/kin_degrees.parquet")
         return cls(spark, raw, dictionary, kin, **options)
 
+    @classmethod
+    def from_owned(
+        cls, spark: SparkSession, owned: DataFrame, dictionary: list[SheetColumn], kin: DataFrame | None = None, **options
+    ) -> "Cohort":
+        """Cohort built from already owned clean rows (the ``owned`` table of another cohort,
+        for example read back from storage)."""
+        out = cls(spark, owned.drop("owner"), dictionary, kin, **options)
+        out.__dict__["owned"] = owned
+        out.__dict__["clean"] = owned.drop("owner")
+        return out
+
+    def persist(self, path: str) -> "Cohort":
+        """A cohort whose working tables are written below ``path`` and read back.
+
+        The owned clean rows are written once; the long and per-subject tables are then built
+        from that copy and written too. Jobs that read the same tables many times (reports,
+        snapshots, exports) scan these files instead of re-deriving them from the raw sheet,
+        and their lineage starts at the written tables, so a lost executor is recovered by
+        re-reading files rather than by replaying the whole derivation. ``path`` should be a
+        folder that every executor can reach, such as one below the checkpoint folder.
+        """
+        def store(target: "Cohort", name: str, df: DataFrame) -> None:
+            df.write.mode("overwrite").parquet(f"{path}/{name}")
+            target.__dict__[name] = self.spark.read.parquet(f"{path}/{name}")
+
+        out = Cohort(self.spark, self.raw, self.dictionary, self._kin, self.chunk_rows, self.hot_rows)
+        store(out, "owned", self.owned)
+        out.__dict__["clean"] = out.owned.drop("owner")
+        for name in ("subjects", "family", "biopsies", "readings", "treatment_rows", "treatments", "labels"):
+            store(out, name, getattr(out, name))
+        return out
+
     # ---- sheet rows -------------------------------------------------------------------
 
     @cached_property
