@@ -87,3 +87,8 @@ def mask_invalid(df: DataFrame, cols: Sequence[str], lower: float = 0, inclusive
 def across(df: DataFrame, cols: Sequence[str], fn: Callable[[Column], Column]) -> DataFrame:
     """Apply one column function to every listed column."""
     return df.withColumns({c: fn(F.col(c)) for c in cols})
+
+
+def sort_subjects(df: DataFrame, key: str) -> DataFrame:
+    """Order rows by key ascending with nulls last (a range-partitioned sort, for sinks)."""
+    return df.orderBy(F.col(key).asc_nulls_last())

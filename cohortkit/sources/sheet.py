@@ -162,3 +162,16 @@ def _escape_regex(text: str) -> str:
     for ch in text:
         out.append("\\" + ch if ch in r".^$*+?{}[]\|()" else ch)
     return "".join(out)
+
+
+def read_inferred(spark: SparkSession, path: str, null_token: str = "NA") -> DataFrame:
+    """CSV with a header row and column types inferred from the data, for small lookup files
+    whose layout is not fixed by a dictionary. Fields are trimmed; ``null_token`` is null."""
+    return (
+        spark.read.option("header", True)
+        .option("inferSchema", True)
+        .option("nullValue", null_token)
+        .option("ignoreLeadingWhiteSpace", True)
+        .option("ignoreTrailingWhiteSpace", True)
+        .csv(path)
+    )

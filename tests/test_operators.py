@@ -186,3 +186,20 @@ def test_frequency_shares_sum_to_100(spark):
     rows = frequency(df, "x").collect()
     assert sum(r["pct"] for r in rows) == pytest.approx(100.0)
     assert {r["x"]: r["n"] for r in rows} == {"a": 2, "b": 1, None: 1}
+
+
+def test_stack_labels_and_fills_missing_columns(spark):
+    from cohortkit.operators.nested import stack
+
+    a = spark.createDataFrame([(1, "x")], "n int, s string")
+    b = spark.createDataFrame([(2,)], "n int")
+    rows = sorted(stack({"a": a, "b": b}, "source").collect(), key=lambda r: r["n"])
+    assert [(r["n"], r["s"], r["source"]) for r in rows] == [(1, "x", "a"), (2, None, "b")]
+
+
+def test_inferred_csv_lookup(spark, tmp_path):
+    from cohortkit.sources.sheet import read_inferred
+
+    (tmp_path / "kin.csv").write_text("relation,degree\n father ,1\nuncle,NA\n")
+    rows = read_inferred(spark, str(tmp_path / "kin.csv")).collect()
+    assert [(r["relation"], r["degree"]) for r in rows] == [("father", 1), ("uncle", None)]
