@@ -128,6 +128,20 @@ def test_export_view_and_split_files(edge):
         X.wide_widths(view, max_events=1)
 
 
+def test_wide_table_holds_every_cell_once(edge):
+    cells = X.export_wide_cells(X.export_view(edge))
+    wide = X.wide_table(cells)
+    names = [r["column"] for r in cells.select("column", "position").distinct().orderBy("position").collect()]
+    assert wide.columns == names
+    assert wide.count() == 7
+    back = {
+        (r["id"], c, r[c])
+        for r in wide.collect()
+        for c in names
+    }
+    assert back == {(r["id"], r["column"], r["value"] if r["column"] != "id" else r["id"]) for r in cells.collect()}
+
+
 def test_nested_json_parses_back_to_the_view(edge):
     view = X.export_view(edge)
     docs = {r["id"]: json.loads(r["doc"]) for r in X.export_nested_json(view).collect()}
