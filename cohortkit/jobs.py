@@ -409,9 +409,9 @@ def export_nested_snapshot(spark, root):
 def export_wide(spark, root):
     """Wide export written as one CSV table; returns its cells."""
     view, out = _view(spark, root, "export_wide")
-    cells = _persisted(spark, X.export_wide_cells(view), f"{out}/cells")
-    write_csv(X.wide_table(cells), f"{out}/wide")
-    return cells
+    widths = X.wide_widths(view)
+    write_csv(X.wide_table(view, widths=widths), f"{out}/wide")
+    return X.export_wide_cells(view, widths=widths)
 
 
 def export_split(spark, root):

@@ -129,8 +129,9 @@ def test_export_view_and_split_files(edge):
 
 
 def test_wide_table_holds_every_cell_once(edge):
-    cells = X.export_wide_cells(X.export_view(edge))
-    wide = X.wide_table(cells)
+    view = X.export_view(edge)
+    cells = X.export_wide_cells(view)
+    wide = X.wide_table(view)
     names = [r["column"] for r in cells.select("column", "position").distinct().orderBy("position").collect()]
     assert wide.columns == names
     assert wide.count() == 7
