@@ -362,6 +362,16 @@ def km_curve_by_site(spark, root):
     return V.km_curve_by_site(c, V.time_to_event_table(c))
 
 
+def treatment_free_survival(spark, root):
+    """Kaplan-Meier curve of the G1 cohort with first treatment as the event."""
+    return V.treatment_free_survival(_cohort(spark, root))
+
+
+def progression_free_by_cohort(spark, root):
+    """Progression-free curve of the g1 and gx cohorts, each computed on its own subjects."""
+    return V.progression_free_by_cohort(_cohort(spark, root))
+
+
 # ---- reports --------------------------------------------------------------------------
 
 

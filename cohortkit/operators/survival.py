@@ -9,7 +9,6 @@ Greenwood (1926) gives the variance of log survival.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from statistics import NormalDist
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,15 +19,15 @@ def kaplan_meier(
     time: str = "time",
     event: str = "event",
     by: Sequence[str] = (),
-    level: float = 0.95,
+    z: float = 1.959964,
 ) -> DataFrame:
     """Product-limit curve per distinct time with Greenwood limits and cumulative hazard.
 
     ``n_risk`` counts rows with time >= t (rows censored at t are still at risk). Limits are
-    ``S * exp(+-z * se)`` on the log scale, the upper one capped at 1; ``std_err``, ``lower``
-    and ``upper`` are null once survival is 0. Rows with a null time are left out.
+    ``S * exp(+-z * se)`` on the log scale, the upper one capped at 1; the default ``z`` is the
+    two-sided 95% normal quantile rounded to six places, as survival tables print it.
+    ``std_err``, ``lower`` and ``upper`` are null once survival is 0. Rows with a null time are left out.
     """
-    z = NormalDist().inv_cdf((1 + level) / 2)
     by = list(by)
     per_time = (
         df.where(F.col(time).isNotNull())

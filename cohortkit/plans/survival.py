@@ -1,16 +1,21 @@
-"""Upgrade-free survival of the grade-1 cohort.
+"""Survival curves of the graded cohorts.
 
-A grade-1 subject enters at the first graded biopsy and has the event at the first biopsy
-whose grade is not 1; otherwise the subject is censored at the date of last contact.
-Treatment does not censor.
+Upgrade-free survival: a grade-1 subject enters at the first graded biopsy and has the event
+at the first biopsy whose grade is not 1; otherwise the subject is censored at the date of
+last contact. Treatment does not censor.
+
+Treatment-free survival uses the same entry and censoring with the first treatment as the
+event. Progression-free survival by cohort follows every graded subject (g1 and gx) from the
+first graded biopsy to the first biopsy graded above that entry grade.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions import years_between
+from cohortkit.operators.events import strict_min
 from cohortkit.operators.survival import curve_points, kaplan_meier, median_time, risk_table
 from cohortkit.plans import study as S
 from cohortkit.plans.cohort import Cohort
@@ -67,3 +72,52 @@ def km_curve_by_site(c: Cohort, tte: DataFrame) -> DataFrame:
     return kaplan_meier(sited, "time", "event", by=["site"]).select(
         "site", "time", "n_risk", "n_event", "n_censor", "survival"
     )
+
+
+def _timed(per: DataFrame, c: Cohort, event_date: str, has_event: Column) -> DataFrame:
+    """Event rows end at ``event_date``, the others at last contact; time in calendar years."""
+    end = F.when(has_event, F.col(event_date)).otherwise(F.col("last_fu"))
+    return (
+        per.join(c.subjects.select(S.KEY, "last_fu"), S.KEY, "left")
+        .select(*[k for k in per.columns if k == "cohort"], S.KEY, "start", end.alias("end"),
+                F.when(has_event, 1).otherwise(0).cast("int").alias("event"))
+        .withColumn("time", years_between("start", "end"))
+    )
+
+
+def _entry(trimmed: DataFrame, by: list[str]) -> DataFrame:
+    return trimmed.where(F.col("grade").isNotNull()).groupBy(S.KEY, *by).agg(F.min("biopsy_date").alias("start"))
+
+
+def treatment_time_table(c: Cohort) -> DataFrame:
+    """Per G1 subject: entry at the first graded biopsy, event at the first treatment, censored
+    at last contact.
+
+    A placeholder row (neither date nor modality) is not a treatment. A subject with a
+    treatment of unknown date has an unknown event time, so ``time`` is null and the curve
+    leaves the subject out rather than guess. Times before entry stay negative."""
+    real = c.treatments.where(F.col("trt_date").isNotNull() | F.col("trt_mod").isNotNull())
+    first = real.groupBy(S.KEY).agg(strict_min("trt_date").alias("first_trt"), F.lit(True).alias("_treated"))
+    per = c.ids_in(S.G1).join(_entry(c.g1_trimmed, []), S.KEY, "left").join(first, S.KEY, "left")
+    return _timed(per, c, "first_trt", F.col("_treated").isNotNull())
+
+
+def treatment_free_survival(c: Cohort) -> DataFrame:
+    """Kaplan-Meier curve of the G1 cohort with first treatment as the event."""
+    return kaplan_meier(treatment_time_table(c), "time", "event")
+
+
+def progression_time_table(c: Cohort) -> DataFrame:
+    """Per graded subject: cohort, entry at the first graded biopsy, event at the first biopsy
+    graded above the entry grade, censored at last contact. Biopsies without a date do not
+    count as events, as in the upgrade-free table."""
+    trimmed = c.trimmed.join(c.labels.select(S.KEY, "first_grade"), S.KEY)
+    above = F.col("grade") > F.col("first_grade")
+    prog = trimmed.groupBy(S.KEY).agg(F.min(F.when(above, F.col("biopsy_date"))).alias("progression"))
+    per = _entry(c.trimmed, ["cohort"]).join(prog, S.KEY, "left")
+    return _timed(per, c, "progression", F.col("progression").isNotNull())
+
+
+def progression_free_by_cohort(c: Cohort) -> DataFrame:
+    """Progression-free curve of each graded cohort, to compare g1 with gx."""
+    return kaplan_meier(progression_time_table(c), "time", "event", by=["cohort"])

@@ -113,6 +113,37 @@ def test_survival_curve(edge):
     assert curve[2]["cum_hazard"] == pytest.approx(0.5)
 
 
+def _product_limit(rows):
+    """Brute-force curve of (time, event) pairs: (time, n_risk, n_event, survival) per time."""
+    out, surv = [], 1.0
+    for t in sorted({t for t, _ in rows}):
+        at_risk = sum(1 for u, _ in rows if u >= t)
+        events = sum(1 for u, e in rows if u == t and e == 1)
+        surv *= 1 - events / at_risk
+        out.append((t, at_risk, events, pytest.approx(surv)))
+    return out
+
+
+def test_treatment_free_curve_matches_product_limit(edge):
+    table = V.treatment_time_table(edge).collect()
+    assert {r["event"] for r in table} <= {0, 1}
+    pairs = [(r["time"], r["event"]) for r in table if r["time"] is not None]
+    curve = V.treatment_free_survival(edge).orderBy("time").collect()
+    assert [(r["time"], r["n_risk"], r["n_event"], r["survival"]) for r in curve] == _product_limit(pairs)
+    assert all(a["survival"] >= b["survival"] for a, b in zip(curve, curve[1:]))
+
+
+def test_progression_curves_are_per_cohort(edge):
+    table = V.progression_time_table(edge).collect()
+    labels = {r["id"]: r["cohort"] for r in edge.labels.collect()}
+    assert {r["id"]: r["cohort"] for r in table} == {k: v for k, v in labels.items() if v != "ungraded"}
+    curves = V.progression_free_by_cohort(edge).collect()
+    for cohort in {r["cohort"] for r in table}:
+        pairs = [(r["time"], r["event"]) for r in table if r["cohort"] == cohort and r["time"] is not None]
+        got = sorted((r["time"], r["n_risk"], r["n_event"], r["survival"]) for r in curves if r["cohort"] == cohort)
+        assert got == _product_limit(pairs)
+
+
 def test_export_view_and_split_files(edge):
     view = X.export_view(edge)
     flags = {r["id"]: r["has_family_history"] for r in view.collect()}
