@@ -1,39 +1,41 @@
-"""Where jobs write their snapshots and exports.
+"""Where jobs write their snapshots, exports and lineage cuts.
 
-Outputs go to a shared folder that every executor can reach. The folder is taken from the
-session setting ``cohortkit.output.dir`` when present, else from ``spark.checkpoint.dir``
-(the cluster's shared checkpoint location). Only a local-mode session without either
-setting gets a fresh temporary folder, so a cluster job never writes machine-local files.
+Everything goes to a folder that every executor can reach, taken from the first of these
+session settings that is present: ``cohortkit.output.dir``, ``spark.checkpoint.dir`` (the
+cluster's shared checkpoint location) and ``spark.sql.warehouse.dir``, which Spark always sets.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "cohortkit.output.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for outputs and lineage cuts of this session."""
+    """The shared folder for outputs of this session."""
     for key in (OUTPUT_DIR_KEY, "spark.checkpoint.dir"):
         value = spark.conf.get(key, None)
         if value:
             return value.rstrip("/")
     checkpoint = spark.sparkContext.getCheckpointDir()
-    if checkpoint:
-        return checkpoint.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        path = tempfile.mkdtemp(prefix="cohortkit-")
-        spark.sparkContext.setCheckpointDir(path)
-        return path
-    raise RuntimeError(
-        "set spark.checkpoint.dir (or cohortkit.output.dir) to a shared folder for job outputs"
-    )
+    return (checkpoint or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared root for one run of one job."""
     return f"{shared_root(spark)}/cohortkit/{name}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared checkpoint folder, its lineage cut.
+
+    The copy survives lost executors, and Spark's context cleaner can remove it once nothing
+    refers to it (``spark.cleaner.referenceTracking.cleanCheckpoints``).
+    """
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{shared_root(df.sparkSession)}/cohortkit/checkpoints")
+    return df.checkpoint()
