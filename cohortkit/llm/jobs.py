@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortkit.llm import embedding_duplicates as embeddings
 from cohortkit.llm import exact_duplicates as exact
-from cohortkit.llm import mixing, packing
+from cohortkit.llm import language_profiles as languages
+from cohortkit.llm import mixing, packing, toxicity
 from cohortkit.llm import near_duplicates as near
 
 
@@ -46,3 +48,29 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per vector, its links at a cosine of 0.9 or more and the group they make."""
     return embeddings.embedding_duplicate_groups(_table(spark, folder, "embeddings"))
+
+
+def _fold(folds: int) -> Column:
+    """The fold of a document, from the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from the three folds that are not held out."""
+    docs = _table(spark, folder, "documents")
+    prototypes = languages.fit(docs.where(_fold(4) != 2))
+    texts = docs.select("doc_id", "text", (_fold(4) == 2).alias("held_out"))
+    return languages.with_language(texts, prototypes).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def toxicity_scorer(docs: DataFrame, labels: DataFrame) -> toxicity.Scorer:
+    """A scorer learned from the labelled documents of the two folds that are not held out."""
+    marked = labels.where(_fold(3) != 1).select("doc_id", "toxic")
+    return toxicity.fit(docs, docs.select("doc_id", "text").join(marked, "doc_id"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of each document; from 0.7 on it is predicted to be toxic."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.with_score(docs, toxicity_scorer(docs, _table(spark, folder, "labels")))
+    return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

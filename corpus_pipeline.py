@@ -8,10 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.llm import exact_duplicates, jobs, mixing, near_duplicates, packing
+from cohortkit.llm import exact_duplicates, jobs, mixing, near_duplicates, packing, toxicity
 from cohortkit.session import new_output_dir
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents whose toxicity reaches 0.7 go; ``labels`` in ``sf_dir`` has the examples."""
+    scorer = jobs.toxicity_scorer(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return toxicity.with_score(docs, scorer, "_toxicity").where("_toxicity < 0.7").select(*docs.columns)
+
+
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts stays."""
     return exact_duplicates.drop_duplicates(docs)
@@ -33,6 +39,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
     ("exact dedup", drop_exact_duplicates),
     ("near dedup", drop_near_duplicates),
     ("mixing", mix_sources),
