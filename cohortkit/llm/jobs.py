@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortkit.llm import embedding_duplicates as embeddings
 from cohortkit.llm import exact_duplicates as exact
 from cohortkit.llm import language_profiles as languages
-from cohortkit.llm import mixing, packing, toxicity
+from cohortkit.llm import mixing, packing, page_text, token_counts, toxicity
 from cohortkit.llm import near_duplicates as near
 
 
@@ -74,3 +74,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     scored = toxicity.with_score(docs, toxicity_scorer(docs, _table(spark, folder, "labels")))
     return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return page_text.with_main_text(_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of tokens of each document under a unigram vocabulary of 32,000 pieces."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
+    return token_counts.with_token_count(docs, tokenizer_file("piece_bpe_32k.model")).select("doc_id", "source", "n_tokens")
