@@ -75,8 +75,12 @@ def display_label(c: Column | str) -> Column:
 
 
 def number_text(c: Column | str) -> Column:
-    """Shortest text of a number: ``6.0`` prints as ``6``, ``5.5`` as ``5.5``."""
-    return F.regexp_replace(_col(c).cast("string"), r"\.0$", "")
+    """Shortest text of a number, never with an exponent: ``6.0`` prints as ``6``, 5e-4 as ``0.0005``.
+
+    Up to 18 decimals and 20 digits before them are printed plainly."""
+    text = _col(c).cast("string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(F.regexp_replace(text, r"\.0$", ""))
 
 
 def stringify(c: Column | str, null_token: str | None = None) -> Column:

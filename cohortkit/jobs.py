@@ -333,11 +333,14 @@ def time_to_event_table(spark, root):
     return V.time_to_event_table(_cohort(spark, root))
 
 
-def upgrade_free_survival(spark, root):
-    """Kaplan-Meier curve of the G1 cohort, read from the cohort snapshot's g1 part only."""
-    out = new_output_dir(spark, "upgrade_free_survival")
-    paths = write_tidy_cohort(_shared_cohort(spark, root, out), out)
-    g1 = load_snapshot(spark, paths["cohort"], where={"cohort": "g1"})
+def upgrade_free_survival(spark, root, snapshot: str | None = None):
+    """Kaplan-Meier curve of the G1 cohort, read from the g1 part of a cohort snapshot.
+
+    ``snapshot`` names one written before; without it the cohort is written first."""
+    if snapshot is None:
+        snapshot = f"{new_output_dir(spark, 'upgrade_free_survival')}/cohort"
+        save_snapshot(T.nested_cohort(_cohort(spark, root)), snapshot, partition_by=["cohort"])
+    g1 = load_snapshot(spark, snapshot, where={"cohort": "g1"})
     return V.upgrade_free_survival(time_to_event_from_snapshot(g1))
 
 
@@ -402,6 +405,23 @@ def followup_publication_table(spark, root):
     return _report_job(spark, root, "followup_publication_table", R.publication_table, R.FOLLOWUP_SECTIONS)
 
 
+def archived_baseline_report(spark, root):
+    """Archived baseline tables of all subjects, unknown values left out, written as CSV."""
+    return _archived_job(spark, root, "archived_baseline_report", R.archived_baseline)
+
+
+def archived_followup_report(spark, root):
+    """Archived follow-up tables of all subjects on untrimmed histories, written as CSV."""
+    return _archived_job(spark, root, "archived_followup_report", R.archived_followup)
+
+
+def _archived_job(spark, root, name, build):
+    out = new_output_dir(spark, name)
+    table = _persisted(spark, build(_cohort(spark, root)), f"{out}/table")
+    write_csv(table, f"{out}/csv")
+    return table
+
+
 # ---- exports --------------------------------------------------------------------------
 
 
@@ -416,10 +436,11 @@ def export_nested_snapshot(spark, root):
     return _view(spark, root, "export_nested_snapshot")[0]
 
 
-def export_wide(spark, root):
-    """Wide export written as one CSV table; returns its cells."""
+def export_wide(spark, root, max_events: int = X.DEFAULT_MAX_EVENTS):
+    """Wide export written as one CSV table; returns its cells. A subject with more than
+    ``max_events`` treatments or biopsies stops the job, since its columns would be cut."""
     view, out = _view(spark, root, "export_wide")
-    widths = X.wide_widths(view)
+    widths = X.wide_widths(view, max_events)
     write_csv(X.wide_table(view, widths=widths), f"{out}/wide")
     return X.export_wide_cells(view, widths=widths)
 

@@ -6,10 +6,10 @@ the rows, runs in a single task. The operators here keep every window partition
 * ``fill_down`` and ``with_row_number`` cut the order into chunks of ``chunk_rows``
   consecutive positions, work inside each chunk with a partitioned window, and carry the
   result across chunks through a small per-chunk table (one row per chunk).
-* ``sequence_events`` numbers events within a key. Keys with at most ``hot_rows`` rows use
-  one window per key. Larger keys (for example one subject exported many times) are
-  numbered in buckets of (date, position chunk) plus per-bucket offsets, so no task holds
-  more than one bucket of one key.
+* ``sequence_events`` numbers events within a key, by one window when no key is hot. Keys with
+  more than ``hot_rows`` rows (for example one subject exported many times) are numbered in
+  buckets of (date, position chunk) plus per-bucket offsets, so no task holds more than one
+  bucket of one key.
 """
 
 from __future__ import annotations
@@ -91,11 +91,8 @@ def hot_keys(df: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataF
 
 
 def split_hot(df: DataFrame, key: str, hot_rows: int = DEFAULT_HOT_ROWS) -> tuple[DataFrame, DataFrame]:
-    """Split rows into (rows of ordinary keys, rows of hot keys).
-
-    The hot-key table is broadcast; its size is bounded by (rows / hot_rows) keys.
-    """
-    hot = F.broadcast(hot_keys(df, key, hot_rows))
+    """Split rows into (rows of ordinary keys, rows of hot keys)."""
+    hot = hot_keys(df, key, hot_rows)
     return df.join(hot, key, "left_anti"), df.join(hot, key, "left_semi")
 
 
@@ -107,21 +104,25 @@ def sequence_events(
     seq: str = "seq",
     previous: Sequence[str] = (),
     prefix: str = "prev_",
-    hot_rows: int = DEFAULT_HOT_ROWS,
+    hot_rows: int | None = DEFAULT_HOT_ROWS,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
     """Number each key's events from 1 by ``date`` ascending (nulls last), ties by ``tiebreak``.
 
     ``previous`` names columns whose value on the key's previous event is added as
     ``prefix + name`` (null on the first event). ``tiebreak`` must be unique.
+    ``hot_rows=None`` states that no key is hot: ``df`` is then derived once.
     """
-    order = [F.col(date).asc_nulls_last(), F.col(tiebreak).asc()]
-    normal, hot = split_hot(df, key, hot_rows)
+    w = Window.partitionBy(key).orderBy(F.col(date).asc_nulls_last(), F.col(tiebreak).asc())
 
-    w = Window.partitionBy(key).orderBy(*order)
-    normal_out = normal.withColumn(seq, F.row_number().over(w).cast("int"))
-    for c in previous:
-        normal_out = normal_out.withColumn(prefix + c, F.lag(c).over(w))
+    def in_one_window(rows: DataFrame) -> DataFrame:
+        before = {prefix + c: F.lag(c).over(w) for c in previous}
+        return rows.withColumns({seq: F.row_number().over(w).cast("int"), **before})
+
+    if hot_rows is None:
+        return in_one_window(df)
+    normal, hot = split_hot(df, key, hot_rows)
+    normal_out = in_one_window(normal)
 
     day = F.coalesce(F.unix_date(F.col(date).cast("date")), F.lit(_NULL_DATE_DAYS))
     buckets = [key, "_se_day", "_se_chunk"]

@@ -1,8 +1,8 @@
 """Summary statistics as DataFrame aggregates.
 
 Exact quantiles are computed from counts per distinct value: the data is reduced by a
-partial aggregate to (group, value, count) and only that table is sorted, so no task holds a
-group's raw values. Interpolation is at rank ``1 + (m - 1) p`` among the ``m`` sorted
+partial aggregate to (group, value, count) and only that table is sorted. A task holds the
+distinct values of a group, however many rows share them. Interpolation is at rank ``1 + (m - 1) p`` among the ``m`` sorted
 non-null values (Hyndman and Fan's type 7).
 """
 
@@ -27,18 +27,19 @@ def exact_quantiles(
     by: Sequence[str] = (),
     count_as: str | None = None,
     extremes: bool = False,
+    all_groups: bool = False,
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of non-null ``col``, overall or per group.
 
     Returns ``by`` columns plus one double column per entry of ``probs``, the number of
     non-null values as ``count_as`` when given, and ``max`` and ``min`` when ``extremes``.
-    Overall, an empty input gives one row of nulls; per group, only groups with values appear.
+    Overall, an empty input gives one row of nulls; per group, only groups with values appear, or all with ``all_groups``.
     """
     by = list(by)
     counts = (
-        df.where(F.col(col).isNotNull())
+        (df if all_groups else df.where(F.col(col).isNotNull()))
         .groupBy(*by, F.col(col).cast("double").alias("_q_v"))
-        .agg(F.count(F.lit(1)).alias("_q_n"))
+        .agg(F.count(col).alias("_q_n"))
     )
     w_cum = Window.partitionBy(*by).orderBy("_q_v").rowsBetween(Window.unboundedPreceding, 0)
     w_all = Window.partitionBy(*by)
@@ -76,9 +77,11 @@ def mean_sd(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def median_range(df: DataFrame, col: str, by: Sequence[str] = (), count_as: str | None = None) -> DataFrame:
+def median_range(
+    df: DataFrame, col: str, by: Sequence[str] = (), count_as: str | None = None, all_groups: bool = False
+) -> DataFrame:
     """Median, maximum and minimum of non-null ``col`` (max and min as doubles)."""
-    return exact_quantiles(df, col, {"median": 0.5}, by, count_as=count_as, extremes=True)
+    return exact_quantiles(df, col, {"median": 0.5}, by, count_as=count_as, extremes=True, all_groups=all_groups)
 
 
 def with_share(counts: DataFrame, n: str, denominator: DataFrame, denominator_col: str, out: str = "pct") -> DataFrame:

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+TIE = 1e-9
+
+
 def kaplan_meier(
     df: DataFrame,
     time: str = "time",
@@ -45,7 +48,7 @@ def kaplan_meier(
         .withColumn("survival", F.product(F.lit(1.0) - F.col("n_event") / F.col("n_risk")).over(upto))
         .withColumn(
             "_gw",
-            F.sum(F.try_divide(F.col("n_event").cast("double"), F.col("n_risk") * (F.col("n_risk") - F.col("n_event")))).over(upto),
+            F.sum(F.try_divide(F.col("n_event").cast("double"), F.col("n_risk").cast("double") * (F.col("n_risk") - F.col("n_event")))).over(upto),
         )
         .withColumn("cum_hazard", F.sum(F.col("n_event") / F.col("n_risk")).over(upto))
     )
@@ -111,12 +114,14 @@ def curve_points(curve: DataFrame) -> DataFrame:
 
 def median_time(curve: DataFrame) -> DataFrame:
     """Median survival time: the first time survival drops below 0.5; when it sits at exactly
-    0.5 from t to the next time t2, the midpoint (t + t2) / 2. Null when never reached."""
+    0.5 from t to the next time t2, the midpoint (t + t2) / 2. Null when never reached.
+
+    Survival is a rounded product, so values within ``TIE`` of 0.5 count as exactly 0.5."""
     w = Window.orderBy("time")
-    steps = curve.select("time", "survival", F.lead("time").over(w).alias("_next")).where(F.col("survival") <= 0.5)
+    steps = curve.select("time", "survival", F.lead("time").over(w).alias("_next")).where(F.col("survival") <= 0.5 + TIE)
     first = steps.agg(F.min_by(F.struct("time", "survival", "_next"), F.col("time")).alias("_f"))
     return first.select(
-        F.when(F.col("_f.survival") < 0.5, F.col("_f.time"))
+        F.when(F.col("_f.survival") < 0.5 - TIE, F.col("_f.time"))
         .when(F.col("_f._next").isNotNull(), (F.col("_f.time") + F.col("_f._next")) / 2)
         .alias("median_time")
     )

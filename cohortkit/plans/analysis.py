@@ -207,11 +207,7 @@ def treatment_wait_by_modality(c: Cohort) -> DataFrame:
     waits = first.join(last, S.KEY).select(
         "trt_mod", years_between("last_diag", "first_date", basis="fixed").alias("wait")
     )
-    summary = median_range(waits, "wait", by=["trt_mod"], count_as="n").select("trt_mod", "n", "median", "min", "max")
-    levels = waits.select("trt_mod").distinct()
-    return levels.join(summary, levels["trt_mod"].eqNullSafe(summary["trt_mod"]), "left").select(
-        levels["trt_mod"], F.coalesce(summary["n"], F.lit(0)).cast("bigint").alias("n"), "median", "min", "max"
-    )
+    return median_range(waits, "wait", by=["trt_mod"], count_as="n", all_groups=True).select("trt_mod", "n", "median", "min", "max")
 
 
 def earliest_treatment_mix(c: Cohort) -> DataFrame:

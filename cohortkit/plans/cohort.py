@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions import band, normalize_text, ratio, recode
 from cohortkit.operators.clean import any_below, mask_invalid
 from cohortkit.operators.events import enrich
-from cohortkit.operators.ordered import DEFAULT_CHUNK_ROWS, DEFAULT_HOT_ROWS, fill_down, sequence_events
+from cohortkit.operators.ordered import DEFAULT_CHUNK_ROWS, DEFAULT_HOT_ROWS, fill_down, hot_keys, sequence_events
 from cohortkit.plans import study as S
 from cohortkit.sources.sheet import SheetColumn, load_dictionary, type_cell, type_sheet
 
@@ -174,6 +174,14 @@ class Cohort:
     def subject_count(self) -> DataFrame:
         return self.subjects.agg(F.count(F.lit(1)).alias("n"))
 
+    @cached_property
+    def hot_limit(self) -> int | None:
+        """``hot_rows`` if any subject has more rows than that, else None.
+
+        One pass over ids and positions answers it for all event tables, which then need no
+        path for hot subjects."""
+        return None if hot_keys(self.block_rows, "owner", self.hot_rows).isEmpty() else self.hot_rows
+
     # ---- long event tables ------------------------------------------------------------
 
     def events(self, fields) -> DataFrame:
@@ -193,13 +201,13 @@ class Cohort:
             "biopsy_origin", recode("biopsy_origin", S.ORIGIN_RULES, mode="first")
         )
         return sequence_events(
-            rows, S.KEY, "biopsy_date", previous=("biopsy_date", "grade"), hot_rows=self.hot_rows, chunk_rows=self.chunk_rows
+            rows, S.KEY, "biopsy_date", previous=("biopsy_date", "grade"), hot_rows=self.hot_limit, chunk_rows=self.chunk_rows
         )
 
     @cached_property
     def readings(self) -> DataFrame:
         return sequence_events(
-            self.events(S.READING_FIELDS), S.KEY, "closest_date", hot_rows=self.hot_rows, chunk_rows=self.chunk_rows
+            self.events(S.READING_FIELDS), S.KEY, "closest_date", hot_rows=self.hot_limit, chunk_rows=self.chunk_rows
         )
 
     @cached_property
@@ -215,7 +223,7 @@ class Cohort:
         nulls equal) reduced to the earliest row; numbered by date."""
         recoded = self.events(S.TREATMENT_FIELDS).withColumn("trt_mod", recode("trt_mod", S.TREATMENT_RULES, mode="all"))
         kept = recoded.groupBy(S.KEY, *S.TREATMENT_FIELDS).agg(F.min(S.ORDER).alias(S.ORDER))
-        return sequence_events(kept, S.KEY, "trt_date", hot_rows=self.hot_rows, chunk_rows=self.chunk_rows)
+        return sequence_events(kept, S.KEY, "trt_date", hot_rows=self.hot_limit, chunk_rows=self.chunk_rows)
 
     # ---- per-subject tables -----------------------------------------------------------
 

@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions import display_label, number_text, round_stat
+from cohortkit.operators.stats import QUARTILES, exact_quantiles, frequency, mean_sd, median_range, with_share
 from cohortkit.plans import analysis as A
+from cohortkit.plans import study as S
+from cohortkit.plans import tables as T
 from cohortkit.plans.cohort import Cohort
 
 # (section, builder, group column or None, cell layout) in report order.
@@ -93,3 +96,57 @@ def publication_table(c: Cohort, sections: Sequence, digits: int = 2) -> DataFra
         display_label(F.col("level")).alias("subheading"),
         cell.alias("cell"),
     )
+
+
+def _section(name: str, table: DataFrame, group: str | None = None) -> DataFrame:
+    """A result table as (section, level, stat, value) rows, values as they are."""
+    stats = [c for c in table.columns if c != group]
+    items = F.array(*[F.struct(F.lit(s).alias("stat"), F.col(s).cast("double").alias("value")) for s in stats])
+    level = F.col(group).cast("string") if group else F.lit(None).cast("string")
+    return table.select(F.lit(name).alias("section"), level.alias("level"), F.explode(items).alias("_s")).select("section", "level", "_s.*")
+
+
+def _stack(sections: Sequence[DataFrame]) -> DataFrame:
+    out = sections[0]
+    for s in sections[1:]:
+        out = out.unionByName(s)
+    return out
+
+
+def archived_baseline(c: Cohort) -> DataFrame:
+    """Baseline tables as the study first printed them: every subject, unknown values (0 included)
+    left out before percentages are taken, and every biopsy on the earliest date counted."""
+    known = lambda col: F.when(F.col(col) != 0, F.col(col))
+    subjects = c.subjects.select(known("age_dx").alias("age_dx"))
+    ethnicity = c.header_rows.groupBy(S.KEY).agg(F.min_by(F.struct("eth"), S.ORDER).alias("_h")).select("_h.eth")
+    close = c.relatives.where("degree = 1").select(S.KEY).distinct().agg(F.count(F.lit(1)).alias("n"))
+    first = T.first_biopsy_all_ties(c)
+    density = known("biopsy_psa") / known("biopsy_vol")
+    first = first.select(
+        *[known(x).alias(x) for x in ("biopsy_psa", "grade", "pos_cores")],
+        F.when(density < 0.15, "low").when(density.isNotNull(), "high").alias("band"),
+    )
+    return _stack([
+        _section("age", mean_sd(subjects, "age_dx")),
+        _section("ethnicity", frequency(ethnicity, "eth", keep_null=False), "eth"),
+        _section("family_history", with_share(close, "n", c.subject_count, "n")),
+        _section("first_psa", exact_quantiles(first, "biopsy_psa", QUARTILES)),
+        _section("first_density", frequency(first, "band", keep_null=False), "band"),
+        _section("first_grade", frequency(first, "grade", keep_null=False), "grade"),
+        _section("first_cores", frequency(first, "pos_cores", keep_null=False), "pos_cores"),
+    ])
+
+
+def archived_followup(c: Cohort) -> DataFrame:
+    """Follow-up tables as the study first printed them: every subject, untrimmed histories, and
+    intervals in years of 365.25 days."""
+    dated = c.biopsies.where("biopsy_date IS NOT NULL AND origin_raw IS NOT NULL")
+    counts = dated.groupBy(S.KEY, "origin_raw").agg(F.count(F.lit(1)).alias("n"))
+    return _stack([
+        _section("followup_length", exact_quantiles(c.subjects.where("fu_years > 0"), "fu_years", QUARTILES)),
+        _section("biopsy_count", median_range(counts, "n")),
+        _section("biopsy_interval", exact_quantiles(T.grade_transitions(c), "years_since_prev", QUARTILES)),
+        _section("upgrades", A.upgrade_events_by_grade(c).withColumnRenamed("n_events", "n"), "grade"),
+        _section("treatment_wait", A.treatment_wait_by_modality(c).drop("n"), "trt_mod"),
+        _section("first_treatment", A.earliest_treatment_mix(c), "trt_mod"),
+    ])

@@ -95,10 +95,12 @@ def treatment_time_table(c: Cohort) -> DataFrame:
 
     A placeholder row (neither date nor modality) is not a treatment. A subject with a
     treatment of unknown date has an unknown event time, so ``time`` is null and the curve
-    leaves the subject out rather than guess. Times before entry stay negative."""
+    leaves the subject out rather than guess. A subject treated before entry was never at risk
+    and is left out altogether."""
     real = c.treatments.where(F.col("trt_date").isNotNull() | F.col("trt_mod").isNotNull())
     first = real.groupBy(S.KEY).agg(strict_min("trt_date").alias("first_trt"), F.lit(True).alias("_treated"))
     per = c.ids_in(S.G1).join(_entry(c.g1_trimmed, []), S.KEY, "left").join(first, S.KEY, "left")
+    per = per.where(F.coalesce(F.col("first_trt") >= F.col("start"), F.lit(True)))
     return _timed(per, c, "first_trt", F.col("_treated").isNotNull())
 
 

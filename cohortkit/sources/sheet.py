@@ -118,13 +118,16 @@ def read_sheet_csv(
     trusted). The row position is rebuilt from the scan: rows are numbered per file in
     split order, then offset by the row counts of the earlier splits of the same file, so
     ``row_no`` follows the file's line order without a single-task window. ``row_no`` values
-    of different files are disjoint (files are laid end to end in path order).
+    of different files are disjoint (files are laid end to end in path order). Quoted cells may
+    hold line breaks, so a file is read by one task.
     """
     schema = T.StructType([T.StructField(c.name, T.StringType()) for c in dictionary])
     scan = (
         spark.read.schema(schema)
         .option("header", header)
         .option("encoding", encoding)
+        .option("multiLine", True)
+        .option("escape", '"')
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.csv")
         .csv(path)

@@ -9,11 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortkit.functions import band, is_in, ratio, recode, years_between
+from cohortkit.functions import band, is_in, number_text, ratio, recode, years_between
 from cohortkit.functions.text import clean_token
 from cohortkit.operators.ordered import fill_down, sequence_events, with_row_number
 from cohortkit.operators.stats import exact_quantiles, frequency
-from cohortkit.operators.survival import kaplan_meier, risk_table
+from cohortkit.operators.survival import kaplan_meier, median_time, risk_table
 
 
 def test_fill_down_matches_sequential_fill_across_chunks(spark):
@@ -203,3 +203,18 @@ def test_inferred_csv_lookup(spark, tmp_path):
     (tmp_path / "kin.csv").write_text("relation,degree\n father ,1\nuncle,NA\n")
     rows = read_inferred(spark, str(tmp_path / "kin.csv")).collect()
     assert [(r["relation"], r["degree"]) for r in rows] == [("father", 1), ("uncle", None)]
+
+
+def test_median_survival_on_an_exact_tie_is_the_midpoint(spark):
+    """20 subjects: survival falls to exactly 0.5 at time 5 and further at time 6."""
+    times = [1] * 1 + [2] * 4 + [3] * 1 + [4] * 3 + [5] * 1 + [6] * 10
+    df = spark.createDataFrame([(float(t), 1) for t in times], "time double, event int")
+    assert median_time(kaplan_meier(df)).first()[0] == 5.5
+
+
+def test_numbers_print_without_exponent(spark):
+    values = [12345678.0, 0.0005, 6.0, 5.5, 0.0, -2.5e-7, 1e15, None]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    assert [r[0] for r in df.select(number_text("v")).collect()] == [
+        "12345678", "0.0005", "6", "5.5", "0", "-0.00000025", "1000000000000000", None
+    ]

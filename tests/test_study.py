@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from cohortkit import jobs
 from cohortkit.plans import analysis as A
 from cohortkit.plans import exports as X
+from cohortkit.plans import reports as R
 from cohortkit.plans import survival as V
 from cohortkit.plans import tables as T
 from cohortkit.plans.cohort import Cohort
 from cohortkit.sources.manifest import file_manifest
 from cohortkit.sources.sheet import dictionary_from_rows, read_sheet_csv
+from cohortkit.sources.sinks import write_csv
 from tests.conftest import data_dir
 
 DICTIONARY = dictionary_from_rows(
@@ -244,3 +246,45 @@ def test_sketches_stay_within_their_error(spark):
         for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
             ranks = [i + 1 for i, v in enumerate(vals) if v == r[name]]
             assert ranks and min(abs(k - p * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_quoted_line_break_stays_in_its_cell(spark, tmp_path):
+    """A made-up export whose note spans two lines."""
+    (tmp_path / "s001").mkdir()
+    names = [c.name for c in DICTIONARY]
+    note = ",".join('"called,\nno answer"' if n == "last_fu_origin" else "1" if n == "id" else "" for n in names)
+    (tmp_path / "s001" / "a.csv").write_text(",".join(names) + "\n" + note + "\n" + ",".join(["2"] + [""] * 16) + "\n")
+    rows = read_sheet_csv(spark, str(tmp_path), DICTIONARY).orderBy("row_no").collect()
+    assert [(r["id"], r["last_fu_origin"]) for r in rows] == [("1", "called,\nno answer"), ("2", None)]
+
+
+def test_subjects_treated_before_entry_are_not_at_risk(edge):
+    assert all(r["time"] is None or r["time"] >= 0 or r["event"] == 0 for r in V.treatment_time_table(edge).collect())
+
+
+def test_reports_hold_the_hand_worked_values(edge):
+    got = {(r["section"], r["level"], r["stat"]): r["value"] for r in R.report(edge, R.BASELINE_SECTIONS).collect()}
+    assert got["age", None, "mean"] == 63.33
+    assert got["family_history", "true", "n"] == 2
+    cells = {(r["heading"], r["subheading"]): r["cell"] for r in R.publication_table(edge, R.BASELINE_SECTIONS).collect()}
+    assert cells["family_history", "True"] == "2 (28.57)"
+    follow = {(r["section"], r["level"], r["stat"]): r["value"] for r in R.report(edge, R.FOLLOWUP_SECTIONS).collect()}
+    assert follow["max_grade", "1", "n"] == 4
+    assert R.publication_table(edge, R.FOLLOWUP_SECTIONS).where("heading = 'max_grade'").count() == 3
+
+
+def test_archived_reports_leave_unknown_values_out(edge):
+    got = {(r["section"], r["level"], r["stat"]): r["value"] for r in R.archived_baseline(edge).collect()}
+    assert got["age", None, "mean"] == pytest.approx(380 / 6)
+    assert got["ethnicity", "caucasian", "n"] == 3 and got["ethnicity", "latin", "pct"] == pytest.approx(100 / 6)
+    assert got["family_history", None, "n"] == 2 and got["family_history", None, "pct"] == pytest.approx(200 / 7)
+    assert got["first_grade", "1", "n"] == 5
+    follow = {(r["section"], r["level"], r["stat"]): r["value"] for r in R.archived_followup(edge).collect()}
+    assert follow["followup_length", None, "median"] == 5.0
+    assert follow["first_treatment", "rp", "n"] == 2
+
+
+def test_written_csv_reads_back_with_na_for_null(spark, tmp_path):
+    write_csv(spark.createDataFrame([(1, None), (2, "x")], "a int, b string"), str(tmp_path / "out"))
+    rows = spark.read.option("header", True).csv(str(tmp_path / "out")).collect()
+    assert sorted(tuple(r) for r in rows) == [("1", "NA"), ("2", "x")]
