@@ -4,7 +4,7 @@ Every source gets a target number of words. A document of a source with target `
 ``s`` is taken ``t / s`` times: the whole part always, the fraction by dependent rounding. Two
 documents meet, and words move from one to the other at random, without changing their sum or
 either's expectation, until one of them is wholly in or out; the other carries on. So the words
-taken from a source miss its target by less than one document.
+taken from a source miss its target by at most half a document, the last one, which is rounded.
 
 The meetings form a reduction tree: bounded blocks of documents are folded in parallel, each
 leaves one undecided document, and the leftovers meet in the next level. Only DataFrame
@@ -136,9 +136,8 @@ def mix_sources(
         decided.append(folded.select("source", F.explode("fold.done").alias("item")))
         open_items = folded.select("source", F.col("fold.left").alias("item"))
         most_open, level = (0 if blocks == 1 else blocks), level + 1
-    last = F.col("item").withField(
-        "words", F.when(_chance(F.lit(seed), F.col("item.doc_id")) * F.col("item.size") < F.col("item.words"), F.col("item.size")).otherwise(0.0)
-    )
+    nearest = F.when(2 * F.col("item.words") >= F.col("item.size"), F.col("item.size")).otherwise(0.0)
+    last = F.col("item").withField("words", nearest)
     decided.append(open_items.select("source", last.alias("item")))
     result = decided[0]
     for part in decided[1:]:

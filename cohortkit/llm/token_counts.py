@@ -64,7 +64,7 @@ def count_tokens(words: Iterable[str], scores: dict[str, float], longest: int) -
     return counts
 
 
-def with_token_count(docs: DataFrame, model_file: str, name: str = "n_tokens", remember: int = 500_000) -> DataFrame:
+def with_token_count(docs: DataFrame, model_file: str, name: str = "n_tokens", remember: int = 200_000) -> DataFrame:
     """``docs`` with the number of tokens of each whole ``text``.
 
     Words are separated by white space; null, empty and blank texts have none. A task remembers

@@ -116,7 +116,7 @@ class Scorer:
     model: np.ndarray
     weights: np.ndarray
     curve: np.ndarray
-    remember: int = 500_000
+    remember: int = 200_000
     _known: dict[str, float] = field(default_factory=dict)
 
     def _weight(self, token: str) -> float:
@@ -140,7 +140,7 @@ class Scorer:
         return self.__dict__ | {"_known": {}}
 
 
-def _count_features(model: np.ndarray):
+def _count_features(model: np.ndarray, remember: int = 100_000):
     """How many toxic and other documents hold each feature, by half of the examples."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,6 +148,8 @@ def _count_features(model: np.ndarray):
         for batch in batches:
             for text, toxic, half in zip(*(batch.column(c).to_pylist() for c in ("text", "toxic", "half"))):
                 held: set[int] = set()
+                if len(known) > remember:
+                    known.clear()
                 for token in tokens(text):
                     if token not in known:
                         known[token] = [f for word in restored_words(token, model) for f in word_features(word)]
