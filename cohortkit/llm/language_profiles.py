@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.llm.batches import in_small_batches
+
 DIMENSIONS = 512
 CLASSES = 64
 _LETTERS = np.random.default_rng(3).choice(np.array([-1, 1], np.float32), (CLASSES, DIMENSIONS))
@@ -124,4 +126,4 @@ def with_language(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFra
                 score[run] = np.where(lettered, np.clip(cosines.max(1), 0, 1), 0)
             yield pd.DataFrame({"lang_pred": names[best], "score": score})
 
-    return docs.withColumn("_language", predict(F.col("text").cast("string"))).select(*docs.columns, "_language.lang_pred", "_language.score")
+    return in_small_batches(docs).withColumn("_language", predict(F.col("text").cast("string"))).select(*docs.columns, "_language.lang_pred", "_language.score")

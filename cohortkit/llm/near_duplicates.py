@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.llm.batches import in_small_batches
 from cohortkit.llm.components import connected_components, whole_groups
 from cohortkit.session import checkpointed
 
@@ -135,7 +136,7 @@ def _signatures(width: int):
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """Texts with a key that is never null: the id, or a hash of the text where there is none."""
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("key"), F.col("text").cast("string").alias("text"))
+    return in_small_batches(docs).select(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("key"), F.col("text").cast("string").alias("text"))
 
 
 def _tiles(size: Column, item: Column, most: int) -> Column:

@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.llm.batches import in_small_batches
 from cohortkit.session import checkpointed
 
 #: How the vocabulary splits a text before merging bytes.
@@ -63,7 +64,7 @@ def tokenized_pieces(docs: DataFrame, ranks_file: str, longest: int = 1024, end_
             yield pd.Series([[{"start": a, "length": n, "ids_crc32": c} for a, n, c in cut(encode(t, ranks_file) + end, longest)] for t in texts], dtype=object)
 
     return (
-        docs.select("doc_id", pieces(F.coalesce("text", F.lit(""))).alias("pieces"))
+        in_small_batches(docs).select("doc_id", pieces(F.coalesce("text", F.lit(""))).alias("pieces"))
         .select("doc_id", F.posexplode("pieces").alias("piece", "p"))
         .select("doc_id", "piece", "p.*")
     )

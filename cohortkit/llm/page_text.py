@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.llm.batches import in_small_batches
 from cohortkit.llm.page_examples import labelled_pages
 
 TAG = re.compile(
@@ -177,4 +178,4 @@ def with_main_text(pages: DataFrame, model: ChainModel | None = None) -> DataFra
             yield pd.Series([main_text(page or "", model) for page in batch], dtype=object)
 
     others = [c for c in pages.columns if c not in ("text", "n_chars")]
-    return pages.withColumn("_text", extract("html")).select(*others, F.col("_text").alias("text"), F.length("_text").cast("long").alias("n_chars"))
+    return in_small_batches(pages).withColumn("_text", extract("html")).select(*others, F.col("_text").alias("text"), F.length("_text").cast("long").alias("n_chars"))

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.llm.batches import in_small_batches
+
 #: Marks the beginning of a word in the vocabulary.
 WORD_START = "▁"
 #: Log probability of a byte of a character that no piece covers.
@@ -84,4 +86,4 @@ def with_token_count(docs: DataFrame, model_file: str, name: str = "n_tokens", r
             known.update((w[1:], n) for w, n in count_tokens(new, scores, longest).items())
             yield pd.Series([sum(known[w] * n for w, n in words.items()) for words in texts], dtype="int64")
 
-    return docs.withColumn(name, count(F.col("text").cast("string")))
+    return in_small_batches(docs).withColumn(name, count(F.col("text").cast("string")))

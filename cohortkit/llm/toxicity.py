@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.llm.batches import in_small_batches
+
 #: Letters that a character imitates.
 LOOKALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
@@ -50,7 +52,7 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def character_model(docs: DataFrame) -> np.ndarray:
     """Log probability of a character class after two others, counted over every text of ``docs``."""
-    texts = docs.where("text IS NOT NULL").select(F.col("text").cast("string").alias("text"))
+    texts = in_small_batches(docs).where("text IS NOT NULL").select(F.col("text").cast("string").alias("text"))
     counted = texts.mapInArrow(_count_trigrams, "trigram long, n long").groupBy("trigram").agg(F.sum("n"))
     counts = np.full(32**3, 0.1)
     for trigram, n in counted.collect():  # at most 32 ** 3 rows
@@ -224,4 +226,4 @@ def with_score(docs: DataFrame, scorer: Scorer, name: str = "score") -> DataFram
         for texts in batches:
             yield pd.Series(own.scores(texts))
 
-    return docs.withColumn(name, score(F.col("text").cast("string")))
+    return in_small_batches(docs).withColumn(name, score(F.col("text").cast("string")))

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.llm.batches import in_small_batches
+
 ROLES = ("system", "user", "assistant")
 #: Names that speakers of each role go by.
 ALIASES = {
@@ -167,4 +169,4 @@ def with_turns(transcripts: DataFrame, model: RoleModel | None = None) -> DataFr
             })
 
     others = [c for c in transcripts.columns if c not in ("roles", "rendered")]
-    return transcripts.withColumn("_chat", read("transcript")).select(*others, "_chat.roles", "_chat.rendered")
+    return in_small_batches(transcripts).withColumn("_chat", read("transcript")).select(*others, "_chat.roles", "_chat.rendered")
