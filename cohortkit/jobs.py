@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.plans import analysis as A
 from cohortkit.plans import exports as X
+from cohortkit.plans import markers as M
 from cohortkit.plans import reports as R
 from cohortkit.plans import survival as V
 from cohortkit.plans import tables as T
@@ -74,6 +75,11 @@ def site_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     return T.site_quality_summary(_cohort(spark, root))
 
 
+def sheet_type_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per sheet column, the values that do not fit its declared type."""
+    return T.sheet_type_check(_cohort(spark, root))
+
+
 def archived_flat_table(spark: SparkSession, root: str) -> DataFrame:
     """Flat sheet with filled ids, record numbers and relatedness degree, written as a snapshot."""
     df = T.archived_flat_table(_cohort(spark, root))
@@ -168,6 +174,21 @@ def cohort_sizes(spark: SparkSession, root: str) -> DataFrame:
     return T.cohort_sizes(_cohort(spark, root))
 
 
+def biopsy_latest_reading(spark: SparkSession, root: str) -> DataFrame:
+    """Biopsies with the subject's most recent marker reading."""
+    return M.biopsy_latest_reading(_cohort(spark, root))
+
+
+def marker_doubling_time(spark: SparkSession, root: str) -> DataFrame:
+    """Marker growth per subject before treatment."""
+    return M.marker_doubling_time(_cohort(spark, root))
+
+
+def subject_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """One merged event log per subject."""
+    return M.subject_timeline(_cohort(spark, root))
+
+
 # ---- nested cohort snapshot -----------------------------------------------------------
 
 
@@ -365,6 +386,18 @@ def km_curve_by_site(spark, root):
     return V.km_curve_by_site(c, V.time_to_event_table(c))
 
 
+def site_upgrade_comparison(spark, root):
+    """Log-rank test of upgrade-free survival between sites."""
+    c = _cohort(spark, root)
+    return V.site_upgrade_comparison(c, V.time_to_event_table(c))
+
+
+def surveillance_exit_incidence(spark, root):
+    """Cumulative incidence of upgrade and treatment as competing exits."""
+    c = _cohort(spark, root)
+    return V.surveillance_exit_incidence(c, V.time_to_event_table(c))
+
+
 def treatment_free_survival(spark, root):
     """Kaplan-Meier curve of the G1 cohort with first treatment as the event."""
     return V.treatment_free_survival(_cohort(spark, root))

@@ -8,8 +8,11 @@ Greenwood (1926) gives the variance of log survival.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,3 +128,72 @@ def median_time(curve: DataFrame) -> DataFrame:
         .when(F.col("_f._next").isNotNull(), (F.col("_f.time") + F.col("_f._next")) / 2)
         .alias("median_time")
     )
+
+
+def competing_incidence(df: DataFrame, causes: Sequence[str], time: str = "time", cause: str = "cause") -> DataFrame:
+    """Cumulative incidence of competing first events per distinct time.
+
+    ``cause`` holds one of ``causes`` or null for a censored row. Returns ``n_risk``, one count
+    ``n_<cause>`` each, ``n_censor``, ``exit_free`` (the share without any event) and one
+    ``cum_<cause>`` each; at every time these shares add up to 1."""
+    per_time = df.where(F.col(time).isNotNull()).groupBy(F.col(time).cast("double").alias("time")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col(cause).isNull()).alias("n_censor"),
+        *[F.count_if(F.col(cause) == k).alias(f"n_{k}") for k in causes],
+    )
+    after = Window.orderBy(F.col("time").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    upto = Window.orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
+    free = per_time.withColumn("n_risk", F.sum("_n").over(after)).withColumn(
+        "exit_free", F.product(1.0 - (F.col("_n") - F.col("n_censor")) / F.col("n_risk")).over(upto)
+    )
+    before = free.withColumn("_before", F.lag("exit_free", 1, 1.0).over(Window.orderBy("time")))
+    return before.select(
+        "time", "n_risk", *[f"n_{k}" for k in causes], "n_censor", "exit_free",
+        *[F.sum(F.col(f"n_{k}") / F.col("n_risk") * F.col("_before")).over(upto).alias(f"cum_{k}") for k in causes],
+    )
+
+
+def chi_squared_tail(x: float, df: int) -> float:
+    """Probability that a chi-squared variable with ``df`` degrees of freedom exceeds ``x``."""
+    if x <= 0:
+        return 1.0
+    half = x / 2
+    start = math.erfc(math.sqrt(half)) if df % 2 else 0.0
+    return start + sum(math.exp(k * math.log(half) - half - math.lgamma(k + 1)) for k in np.arange(df % 2 / 2, df / 2))
+
+
+def log_rank(df: DataFrame, group: str, time: str = "time", event: str = "event") -> DataFrame:
+    """Observed and expected events per group, and the log-rank test that all groups share one curve.
+
+    Spark reduces the rows to counts per group and distinct time. That table, whose size depends
+    on the groups and the day resolution of times but not on the number of rows, is what the
+    driver turns into the test. ``chisq`` and ``p_value`` are null if the groups with expected
+    events cannot be compared."""
+    counts = df.where(F.col(time).isNotNull()).groupBy(group, time).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(event) == 1).alias("d")
+    ).toPandas()
+    schema = f"{group} string, n_subjects bigint, observed bigint, expected double, chisq double, df int, p_value double"
+    if counts.empty:
+        return df.sparkSession.createDataFrame([], schema)
+    groups, names = pd.factorize(counts[group], use_na_sentinel=False)
+    at, times = pd.factorize(counts[time], sort=True)
+    leaving = np.zeros((len(names), len(times)))
+    leaving[groups, at] = counts["n"]
+    events = np.bincount(at, weights=counts["d"])
+    risk = leaving[:, ::-1].cumsum(axis=1)[:, ::-1][:, events > 0]
+    total, d = risk.sum(axis=0), events[events > 0]
+    share = risk / total
+    expected = share @ d
+    spread = np.where(total > 1, d * (total - d) / np.maximum(total - 1, 1), 0.0)
+    covariance = np.diag(share @ spread) - (share * spread) @ share.T
+    observed = np.bincount(groups, weights=counts["d"])
+    used = np.flatnonzero(expected > 0)[:-1]
+    chisq = p_value = None
+    if len(used) and np.linalg.matrix_rank(inner := covariance[np.ix_(used, used)]) == len(used):
+        excess = (observed - expected)[used]
+        chisq = float(excess @ np.linalg.solve(inner, excess))
+        p_value = float(chi_squared_tail(chisq, len(used)))
+    rows = [
+        (None if pd.isna(name) else name, int(n), int(o), float(e), chisq, len(used), p_value)
+        for name, n, o, e in zip(names, leaving.sum(axis=1), observed, expected)
+    ]
+    return df.sparkSession.createDataFrame(rows, schema)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions import years_between
 from cohortkit.operators.events import strict_min
-from cohortkit.operators.survival import curve_points, kaplan_meier, median_time, risk_table
+from cohortkit.operators.survival import competing_incidence, curve_points, kaplan_meier, log_rank, median_time, risk_table
 from cohortkit.plans import study as S
 from cohortkit.plans.cohort import Cohort
 
@@ -123,3 +123,25 @@ def progression_time_table(c: Cohort) -> DataFrame:
 def progression_free_by_cohort(c: Cohort) -> DataFrame:
     """Progression-free curve of each graded cohort, to compare g1 with gx."""
     return kaplan_meier(progression_time_table(c), "time", "event", by=["cohort"])
+
+
+def site_upgrade_comparison(c: Cohort, tte: DataFrame) -> DataFrame:
+    """Log-rank test of upgrade-free survival between exporting sites."""
+    return log_rank(tte.join(c.subjects.select(S.KEY, "site"), S.KEY, "left"), "site")
+
+
+def surveillance_exit_incidence(c: Cohort, tte: DataFrame) -> DataFrame:
+    """Cumulative incidence of leaving surveillance by upgrade or by treatment, whichever is first.
+
+    An upgrade on the day of a treatment counts as an upgrade. Subjects treated before entry, or
+    at an unknown date, are left out."""
+    treated = c.treatment_rows.groupBy(S.KEY).agg(F.min("trt_date").alias("treated"), F.bool_or(F.col("trt_date").isNull()).alias("_undated"))
+    upgrade = F.when(F.col("event") == 1, F.col("end"))
+    cause = F.when(upgrade <= F.coalesce("treated", upgrade), "upgrade").when(F.col("treated").isNotNull(), "treated")
+    exits = (
+        tte.join(treated, S.KEY, "left")
+        .where(~F.coalesce("_undated", F.lit(False)) & F.coalesce(F.col("treated") >= F.col("start"), F.lit(True)))
+        .withColumn("cause", cause)
+        .withColumn("time", years_between("start", F.when(F.col("cause") == "treated", F.col("treated")).otherwise(F.col("end"))))
+    )
+    return competing_incidence(exits, ["upgrade", "treated"])

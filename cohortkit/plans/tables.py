@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions import years_between
+from cohortkit.functions.dates import parse_iso_date
 from cohortkit.operators.events import enrich, first_event_all_ties, first_line, nth_value, transition_kind
 from cohortkit.operators.nested import empty_if_null, nest
 from cohortkit.operators.ordered import fill_down, with_row_number
 from cohortkit.operators.stats import profile_numeric
 from cohortkit.plans import study as S
 from cohortkit.plans.cohort import Cohort, _all_null, _any_not_null, kin_key
+from cohortkit.session import checkpointed
 from cohortkit.sources.sheet import cast_cell, sheet_tokens
 
 SHEET_COLUMNS = [
@@ -266,6 +268,48 @@ def site_quality_summary(c: Cohort) -> DataFrame:
     )
 
 
+def sheet_type_check(c: Cohort) -> DataFrame:
+    """Per sheet column: missing cells, values, and the values that do not fit the declared type.
+
+    ``found_type`` is the narrowest type that every value fits. The first misfit's text is looked
+    up by its row, so the counting pass aggregates numbers only."""
+    names = [col.name for col in c.dictionary]
+    declared = c.spark.createDataFrame([(col.name, col.type) for col in c.dictionary], "name string, type string")
+    cells = sheet_tokens(c.raw, names).select(
+        S.ORDER, F.inline(F.array(*[F.struct(F.lit(col.name).alias("name"), F.lit(col.type.lower()).alias("_type"), F.col(col.name).alias("_cell")) for col in c.dictionary]))
+    )
+    cell = F.col("_cell")
+    fits = {
+        "integer": cell.rlike(r"^-?[0-9]+\z"),
+        "double": cell.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"),
+        "date": cell.rlike(r"^[0-9-]+\z") & parse_iso_date(cell).isNotNull(),
+    }
+    tested = cells.select(S.ORDER, "name", "_type", cell.isNotNull().alias("_value"), *[F.coalesce(fit, F.lit(False)).alias(t) for t, fit in fits.items()])
+    misfit = F.col("_value") & ~reduce(lambda rest, t: F.when(F.col("_type") == t, F.col(t)).otherwise(rest), fits, F.lit(True))
+    stats = tested.groupBy("name").agg(
+        F.count_if(~F.col("_value")).alias("n_missing"),
+        F.count_if("_value").alias("n_values"),
+        F.count_if(misfit).alias("n_misfits"),
+        F.min(F.when(misfit, F.col(S.ORDER))).alias("first_misfit_row"),
+        *[F.count_if(t).alias(f"_{t}") for t in fits],
+    )
+    found = F.when(F.col("n_values") > 0, F.coalesce(
+        *[F.when(F.col(f"_{t}") == F.col("n_values"), F.lit("Date" if t == "date" else t)) for t in fits], F.lit("character")
+    ))
+    # One row per dictionary column, used twice below and small enough to send to every task.
+    per_column = checkpointed(stats.withColumn("found_type", found))
+    first = per_column.where("first_misfit_row IS NOT NULL").select(F.col("name").alias("_name"), F.col("first_misfit_row").alias("_row"))
+    at_row = c.raw.join(F.broadcast(first), F.col(S.ORDER) == F.col("_row"))
+    texts = sheet_tokens(at_row, names, keep=["_name"]).groupBy("_name").agg(
+        F.min(F.coalesce(*[F.when(F.col("_name") == n, F.col(n)) for n in names])).alias("first_misfit")
+    )
+    counts = [F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("n_missing", "n_values", "n_misfits")]
+    return (
+        declared.join(per_column, "name", "left").join(texts, F.col("name") == F.col("_name"), "left")
+        .select("name", "type", *counts, "first_misfit_row", "first_misfit", "found_type")
+    )
+
+
 def archived_flat_table(c: Cohort) -> DataFrame:
     """Flat sheet as the archived workflow kept it: filled ids, a dense record number,
     underscores for spaces in text, the relatedness degree, and zero or negative numbers
@@ -306,5 +350,3 @@ def nested_cohort(c: Cohort) -> DataFrame:
         *[empty_if_null(a, types[a].elementType) for a in arrays],
         "cohort",
     )
-
-
