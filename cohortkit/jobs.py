@@ -18,7 +18,7 @@ from cohortkit.plans import survival as V
 from cohortkit.plans import tables as T
 from cohortkit.plans.cohort import Cohort
 from cohortkit.plans.snapshot import time_to_event_from_snapshot
-from cohortkit.session import new_output_dir
+from cohortkit.session import new_output_dir, working_dir
 from cohortkit.sources.manifest import file_manifest
 from cohortkit.sources.sinks import load_snapshot, save_snapshot, write_csv, write_nested_json
 
@@ -27,11 +27,6 @@ def _cohort(spark: SparkSession, root: str) -> Cohort:
     return Cohort.from_tables(spark, root)
 
 
-def _shared_cohort(spark: SparkSession, root: str, out: str) -> Cohort:
-    """Cohort with its working tables written below ``out``, for jobs with many outputs."""
-    return _cohort(spark, root).persist(f"{out}/tables")
-
-
 def _persisted(spark: SparkSession, df: DataFrame, path: str, partition_by=()) -> DataFrame:
     save_snapshot(df, path, partition_by)
     return load_snapshot(spark, path).select(*df.columns)
@@ -210,9 +205,11 @@ def write_tidy_cohort(c: Cohort, out: str) -> dict[str, str]:
 def tidy_cohort(spark: SparkSession, root: str) -> DataFrame:
     """Clean nested row per subject with its cohort label, persisted partitioned by label."""
     out = new_output_dir(spark, "tidy_cohort")
-    c = _shared_cohort(spark, root, out)
-    paths = write_tidy_cohort(c, out)
-    return load_snapshot(spark, paths["cohort"]).select(*T.nested_cohort(c).columns)
+    with working_dir(spark, "tidy_cohort") as work:
+        c = _cohort(spark, root).persist(work, ["subjects", "family", "biopsies", "readings", "treatments", "labels"])
+        columns = T.nested_cohort(c).columns
+        paths = write_tidy_cohort(c, out)
+    return load_snapshot(spark, paths["cohort"]).select(*columns)
 
 
 # ---- baseline tables ------------------------------------------------------------------
@@ -411,31 +408,37 @@ def progression_free_by_cohort(spark, root):
 # ---- reports --------------------------------------------------------------------------
 
 
-def _report_job(spark, root, name, build, sections):
+#: Tables that the sections of each report read more than once.
+BASELINE_TABLES = ("subjects", "family", "biopsies", "labels")
+FOLLOWUP_TABLES = ("subjects", "biopsies", "treatments", "labels")
+
+
+def _report_job(spark, root, name, build, sections, tables):
     out = new_output_dir(spark, name)
-    table = _persisted(spark, build(_shared_cohort(spark, root, out), sections), f"{out}/table")
+    with working_dir(spark, name) as work:
+        table = _persisted(spark, build(_cohort(spark, root).persist(work, tables), sections), f"{out}/table")
     write_csv(table, f"{out}/csv")
     return table
 
 
 def baseline_report(spark, root):
     """Seven baseline tables stacked, rounded, written as CSV."""
-    return _report_job(spark, root, "baseline_report", R.report, R.BASELINE_SECTIONS)
+    return _report_job(spark, root, "baseline_report", R.report, R.BASELINE_SECTIONS, BASELINE_TABLES)
 
 
 def followup_report(spark, root):
     """Ten follow-up tables stacked, rounded, written as CSV."""
-    return _report_job(spark, root, "followup_report", R.report, R.FOLLOWUP_SECTIONS)
+    return _report_job(spark, root, "followup_report", R.report, R.FOLLOWUP_SECTIONS, FOLLOWUP_TABLES)
 
 
 def baseline_publication_table(spark, root):
     """Baseline tables in publication layout, written as CSV."""
-    return _report_job(spark, root, "baseline_publication_table", R.publication_table, R.BASELINE_SECTIONS)
+    return _report_job(spark, root, "baseline_publication_table", R.publication_table, R.BASELINE_SECTIONS, BASELINE_TABLES)
 
 
 def followup_publication_table(spark, root):
     """Follow-up tables in publication layout, written as CSV."""
-    return _report_job(spark, root, "followup_publication_table", R.publication_table, R.FOLLOWUP_SECTIONS)
+    return _report_job(spark, root, "followup_publication_table", R.publication_table, R.FOLLOWUP_SECTIONS, FOLLOWUP_TABLES)
 
 
 def archived_baseline_report(spark, root):

@@ -16,6 +16,7 @@ form; nesting happens only for snapshots and exports.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -82,8 +83,12 @@ class Cohort:
         out.__dict__["clean"] = owned.drop("owner")
         return out
 
-    def persist(self, path: str) -> "Cohort":
-        """A cohort whose working tables are written below ``path`` and read back.
+    def persist(
+        self,
+        path: str,
+        tables: Sequence[str] = ("subjects", "family", "biopsies", "readings", "treatment_rows", "treatments", "labels"),
+    ) -> "Cohort":
+        """A cohort whose working ``tables`` are written below ``path`` and read back.
 
         The owned clean rows are written once; the long and per-subject tables are then built
         from that copy and written too. Jobs that read the same tables many times (reports,
@@ -99,7 +104,7 @@ class Cohort:
         out = Cohort(self.spark, self.raw, self.dictionary, self._kin, self.chunk_rows, self.hot_rows)
         store(out, "owned", self.owned)
         out.__dict__["clean"] = out.owned.drop("owner")
-        for name in ("subjects", "family", "biopsies", "readings", "treatment_rows", "treatments", "labels"):
+        for name in tables:
             store(out, name, getattr(out, name))
         return out
 

@@ -314,13 +314,10 @@ def archived_flat_table(c: Cohort) -> DataFrame:
     """Flat sheet as the archived workflow kept it: filled ids, a dense record number,
     underscores for spaces in text, the relatedness degree, and zero or negative numbers
     blanked."""
-    typed = c.typed
-    text = {t: F.replace(F.lower(F.col(t)), F.lit(" "), F.lit("_")) for t in c.text_columns}
+    text = {t: F.replace(F.col(t), F.lit(" "), F.lit("_")) for t in c.text_columns}
     positive = {n: F.when(F.col(n) > 0, F.col(n)) for n in S.MASKED_NUMBERS}
-    staged = typed.withColumns({**text, **positive}).withColumn("fam_hx", F.replace(F.col("fam_hx"), F.lit("_"), F.lit("")))
-    filled = with_row_number(
-        staged.join(c.owned.select(S.ORDER, "owner"), S.ORDER), S.ORDER, out="rec", chunk_rows=c.chunk_rows
-    )
+    staged = c.owned.withColumns({**text, **positive}).withColumn("fam_hx", F.replace(F.col("fam_hx"), F.lit("_"), F.lit("")))
+    filled = with_row_number(staged, S.ORDER, out="rec", chunk_rows=c.chunk_rows)
     lookup = c.kin.select("relation", F.col("degree").cast("int").alias("degree"))
     with_degree = enrich(filled, lookup, F.col("fam_hx"), "relation", ["degree"])
     return with_degree.select(

@@ -8,6 +8,8 @@ cluster's shared checkpoint location) and ``spark.sql.warehouse.dir``, which Spa
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +31,17 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/cohortkit/{name}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def working_dir(spark: SparkSession, name: str) -> Iterator[str]:
+    """A fresh folder for a job's intermediate tables, removed when the job is done with it."""
+    path = new_output_dir(spark, f"{name}/work")
+    try:
+        yield path
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and stored in the shared checkpoint folder, its lineage cut.
 
