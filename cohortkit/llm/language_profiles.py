@@ -64,12 +64,15 @@ def text_vectors(texts: list[str]) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
-def _runs(texts: list[str], most: int = 1 << 20) -> Iterator[slice]:
-    """Runs of texts of about ``most`` characters together."""
+def _runs(texts: list[str], most: int = 1 << 20, most_texts: int = 512) -> Iterator[slice]:
+    """Runs of at most ``most_texts`` texts of about ``most`` characters together.
+
+    A run's trigram counts are a matrix of its texts by its distinct trigrams, so both are bounded.
+    """
     at = total = 0
     for i, text in enumerate(texts):
         total += len(text)
-        if total >= most:
+        if total >= most or i + 1 - at >= most_texts:
             yield slice(at, i + 1)
             at, total = i + 1, 0
     if at < len(texts):
