@@ -44,7 +44,15 @@ def piece_scores(model_file: str) -> dict[str, float]:
     return scores
 
 
-def count_tokens(words: Iterable[str], scores: dict[str, float], longest: int) -> dict[str, int]:
+def with_endings(scores: dict[str, float]) -> dict[str, float]:
+    """The scores of pieces and, at minus infinity, every other ending of a piece.
+
+    Looking back from a place in a word, no longer piece ends there once an ending is missing.
+    """
+    return dict.fromkeys((piece[i:] for piece in scores for i in range(1, len(piece))), -math.inf) | scores
+
+
+def count_tokens(words: Iterable[str], endings: dict[str, float]) -> dict[str, int]:
     """Tokens in the likeliest segmentation of each word; of equal ones the shortest counts."""
     counts: dict[str, int] = {}
     before, best = "", [(0.0, 0)]
@@ -52,14 +60,16 @@ def count_tokens(words: Iterable[str], scores: dict[str, float], longest: int) -
         del best[len(commonprefix((before, word))) + 1 :]
         for end in range(len(best), len(word) + 1):
             score, tokens = best[end - 1]
-            bytes_ = len(word[end - 1].encode("utf-8", "replace"))
+            char = word[end - 1]
+            bytes_ = 1 if char < "\x80" else len(char.encode("utf-8", "replace"))
             top = (score + UNKNOWN * bytes_, tokens - bytes_)
-            for begin in range(max(0, end - longest), end):
-                gain = scores.get(word[begin:end])
-                if gain is not None:
-                    score, tokens = best[begin]
-                    if (score + gain, tokens - 1) > top:
-                        top = (score + gain, tokens - 1)
+            for begin in range(end - 1, -1, -1):
+                gain = endings.get(word[begin:end])
+                if gain is None:
+                    break
+                score, tokens = best[begin]
+                if (score + gain, tokens - 1) > top:
+                    top = (score + gain, tokens - 1)
             best.append(top)
         counts[word] = -best[-1][1]
         before = word
@@ -75,15 +85,14 @@ def with_token_count(docs: DataFrame, model_file: str, name: str = "n_tokens", r
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        scores = piece_scores(model_file)
-        longest = max(map(len, scores))
+        endings = with_endings(piece_scores(model_file))
         known: dict[str, int] = {}
         for batch in batches:
             texts = [Counter((t or "").split()) for t in batch]
             if len(known) > remember:
                 known = {}
             new = {WORD_START + w for words in texts for w in words if w not in known}
-            known.update((w[1:], n) for w, n in count_tokens(new, scores, longest).items())
+            known.update((w[1:], n) for w, n in count_tokens(new, endings).items())
             yield pd.Series([sum(known[w] * n for w, n in words.items()) for words in texts], dtype="int64")
 
     return in_small_batches(docs).withColumn(name, count(F.col("text").cast("string")))

@@ -198,7 +198,7 @@ def test_token_counts_match_every_segmentation():
 
     rng = random.Random(1)
     tokens = {"▁" + "".join(rng.choices("abcéx", k=rng.randint(0, 6))) for _ in range(150)}
-    assert token_counts.count_tokens(tokens, scores, 3) == {w: best(w)[1] for w in tokens}
+    assert token_counts.count_tokens(tokens, token_counts.with_endings(scores)) == {w: best(w)[1] for w in tokens}
 
 
 def test_token_counts_of_odd_texts(spark):
