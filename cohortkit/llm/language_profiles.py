@@ -96,11 +96,12 @@ def fit(examples: DataFrame, most_per_language: int = 5_000, tasks: int = 8) ->
     """A prototype vector for each language of ``examples`` (``doc_id``, ``text``, ``lang``).
 
     About ``most_per_language`` texts of each language are used at most, chosen by the hash of
-    their id. Rows without text or language are left out.
+    their id. Rows without text or language are left out. The languages must be few enough for
+    their prototypes to fit the driver; so do their shares, which go to every task.
     """
     examples = examples.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     shares = examples.groupBy("lang").agg((F.lit(most_per_language) / F.count("*")).alias("share"))
-    chosen = examples.join(shares, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    chosen = examples.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
     sums: dict[str, np.ndarray] = {}
     for lang, vector in chosen.select("text", "lang").repartition(tasks).mapInArrow(_bundle, "lang string, vector array<double>").collect():
         sums[lang] = sums.get(lang, 0) + np.array(vector)
