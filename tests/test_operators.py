@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions import band, is_in, number_text, ratio, recode, years_between
 from cohortkit.functions.text import clean_token
+from cohortkit.operators import clean, nested
 from cohortkit.operators.ordered import fill_down, sequence_events, with_row_number
 from cohortkit.operators.stats import exact_quantiles, frequency
 from cohortkit.operators.survival import kaplan_meier, median_time, risk_table
@@ -218,3 +219,26 @@ def test_numbers_print_without_exponent(spark):
     assert [r[0] for r in df.select(number_text("v")).collect()] == [
         "12345678", "0.0005", "6", "5.5", "0", "-0.00000025", "1000000000000000", None
     ]
+
+
+def test_columns_are_chosen_renamed_and_moved(spark):
+    df = spark.createDataFrame([(1, "x", 2.0, None), (None, None, None, "y")], "a int, b string, c double, b_note string")
+    assert clean.select_columns(df, ["c"], ranges=[("a", "b")]).columns == ["a", "b", "c"]
+    assert clean.select_columns(df, contains=["b"], exclude=["b"]).columns == ["b_note"]
+    assert clean.rename_columns(df, ["p", "q", "r", "s"]).columns == ["p", "q", "r", "s"]
+    assert clean.relocate(df, "c", before="b").columns == ["a", "c", "b", "b_note"]
+    assert clean.relocate(df, "a", after="c").columns == ["b", "c", "a", "b_note"]
+    assert [r.a for r in clean.sort_subjects(df, "a").collect()] == [1, None]
+    assert [r.b for r in clean.across(df, ["b", "b_note"], F.upper).orderBy("c").collect()] == [None, "X"]
+    assert clean.drop_empty_rows(df, ["a", "b"]).count() == 1
+    assert clean.complete_cases(df, ["a", "b_note"]).count() == 0
+
+
+def test_nested_fields_change_and_long_rows_widen(spark):
+    df = spark.sql("SELECT 1 AS id, array(named_struct('n', 2, 'm', 'x'), named_struct('n', null, 'm', 'y')) AS items UNION ALL SELECT 2, array()")
+    changed = nested.mutate_nested(df, "items", {"double": lambda e: e["n"] * 2}, drop=["m"])
+    assert {r.id: [tuple(i) for i in r["items"]] for r in changed.collect()} == {1: [(2, 4), (None, None)], 2: []}
+    table = spark.createDataFrame([(1, "x", None), (2, None, "y")], "id int, p string, q string")
+    long = nested.to_long(table, ["id"], ["p", "q"])
+    assert long.count() == 4
+    assert sorted(map(tuple, nested.to_wide(long, ["id"], "name", "value", ["p", "q"]).collect())) == [(1, "x", None), (2, None, "y")]
