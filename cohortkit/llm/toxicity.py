@@ -157,7 +157,7 @@ def _count_features(model: np.ndarray, remember: int = 100_000):
                         known[token] = [f for word in restored_words(token, model) for f in word_features(word)]
                     held.update(known[token])
                 counts[2 * half + toxic, list(held)] += 1
-        seen = np.flatnonzero(counts[1] + counts[3])
+        seen = np.flatnonzero(counts.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(seen), *(pa.array(c[seen]) for c in counts)], ["feature", "c0", "t0", "c1", "t1"])
 
     return run
@@ -201,7 +201,8 @@ def fit(docs: DataFrame, examples: DataFrame, most_examples: int = 20_000, tasks
     if sizes[:, 0].sum() == 0 or sizes[:, 1].sum() == 0:
         return Scorer(model, counts[0].astype(np.float32), np.array([-50.0, *[0.0] * STRONGEST]))
     counted = chosen.mapInArrow(_count_features(model), "feature long, c0 int, t0 int, c1 int, t1 int")
-    table = counted.groupBy("feature").agg(*(F.sum(c).alias(c) for c in ("c0", "t0", "c1", "t1"))).toPandas()  # at most FEATURES rows
+    summed = counted.groupBy("feature").agg(*(F.sum(c).alias(c) for c in ("c0", "t0", "c1", "t1")))
+    table = summed.where("t0 + t1 > 0").toPandas()  # at most FEATURES rows; the others weigh nothing
     counts[:, table["feature"]] = table[["c0", "t0", "c1", "t1"]].to_numpy().T
     trial = Scorer(model, _weights(counts[1], counts[0], sizes[0, 1], sizes[0, 0]), np.zeros(STRONGEST + 1))
 

@@ -184,6 +184,14 @@ def test_toxicity_sees_through_disguise(spark):
     assert toxicity.fit(df, df.limit(0)).scores(["blorghead"])[0] < 0.01
 
 
+def test_toxicity_weights_do_not_depend_on_tasks(spark):
+    """Made-up texts; few are toxic, so most tasks see the ordinary words in other texts only."""
+    df = spark.createDataFrame([(i, "green garden" + " blorghead" * (i % 80 == 0), int(i % 80 == 0)) for i in range(400)], "doc_id long, text string, toxic int")
+    one, many = (toxicity.fit(df, df, tasks=n).weights for n in (1, 16))
+    assert np.array_equal(one, many)
+    assert many[toxicity.word_features("garden")].max() == 0 < many[toxicity.word_features("blorghead")].min()
+
+
 def test_token_counts_match_every_segmentation():
     scores = {p: -1.0 - (zlib.crc32(p.encode()) % 97) / 20 for p in ["▁", "a", "b", "c", "ab", "bc", "abc", "▁a", "▁ab", "ca", "é"]}
 
