@@ -2,7 +2,7 @@
 
 Insults are often disguised: ``1d10t``, ``i d i o t``, ``stuuupid``. A disguised token is read as
 a lattice: each character may stand for itself, for the letters it imitates, or for nothing, and
-a repeated letter for one or two. Viterbi finds the reading that a character language model,
+a repeated one for one or two letters. Viterbi finds the reading that a character language model,
 counted over all documents, finds likeliest. The restored words are then scored by how much
 oftener they, or words of the same beginning, occur in toxic than in other labelled documents.
 """
@@ -13,6 +13,7 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,10 @@ LOOKALIKES = {
 }
 PLAIN = re.compile(r"[^\W\d_]+")
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
-REPEATED = re.compile(r"(.)\1\1")
+#: Edge characters that imitate no letter.
+SILENT_EDGES = re.compile(r"^(?:[^\w@$!|+(]|_)+|(?:[^\w@$!|+(]|_)+$")
+LOOKALIKE = re.compile(f"[{re.escape(''.join(LOOKALIKES))}]")
+REPEATED = re.compile(r"(.)\1")
 SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 UNITS = re.compile(r"(.)\1*", re.S)
 #: Classes of the bytes of lower-cased text: 0 for what is no letter, 1 to 26, and five for others.
@@ -61,46 +65,79 @@ def character_model(docs: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
-def _classes(text: str) -> list[int]:
-    return _CLASS[np.frombuffer(text.encode("utf-8", "replace"), np.uint8)].tolist()
+@lru_cache(maxsize=100_000)
+def _readings(char: str, times: int, letters: int) -> list[tuple[str, float, list[int]]]:
+    """What ``times`` equal characters in a row may stand for, with its cost and character classes."""
+    imitated = LOOKALIKES.get(char, "")
+    one, two = [(x, -1.0) for x in imitated], [(x + y, -1.0) for x in imitated for y in imitated]
+    if char.isalpha():
+        found = [(char * 2, 0.0), (char, -0.5)] if times > 1 else [(char, 0.0)]
+    elif letters and imitated:
+        found = two if times > 1 and letters > 1 else one
+    else:
+        found = one + two * (times > 1) + [("", -2.0), (" ", -0.5)]
+    return [(r, cost, _CLASS[np.frombuffer(r.encode("utf-8", "replace"), np.uint8)].tolist()) for r, cost in found]
 
 
-def restore(token: str, model: np.ndarray) -> str:
-    """The likeliest reading of a disguised lower-case ``token``; words are separated by spaces."""
-    paths = {(0, 0): (0.0, "")}
+def restore(token: str, model: np.ndarray, letters: int = 0) -> str:
+    """The likeliest reading of a disguised lower-case ``token``; words are separated by spaces.
+
+    With ``letters``, every lookalike stands for a letter, and repeated ones for so many (1 or 2).
+    """
+    chance = model.item
+    paths = {0: (0.0, "")}  # by the classes of the last two characters
     for unit in UNITS.finditer(token):
-        char, times = unit[1], len(unit[0])
-        if char.isalpha():
-            readings = [(char * min(times, 2), 0.0), (char, -0.5)] if times > 1 else [(char, 0.0)]
-        else:
-            readings = [(x, -1.0) for x in LOOKALIKES.get(char, "")] + [("", -2.0), (" ", -0.5)]
-        best: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in paths.items():
-            for reading, cost in readings:
-                x, y, total = a, b, score + cost
-                for c in _classes(reading):
-                    total += model[x, y, c]
-                    x, y = y, c
-                if (x, y) not in best or total > best[x, y][0]:
-                    best[x, y] = total, text + reading
+        readings = _readings(unit[1], min(unit.end() - unit.start(), 2), letters)
+        best: dict[int, tuple[float, str]] = {}
+        for last, (score, text) in paths.items():
+            for reading, cost, classes in readings:
+                at, total = last, score + cost
+                for c in classes:
+                    at = at << 5 | c
+                    total += chance(at)
+                    at &= 1023
+                if at not in best or total > best[at][0]:
+                    best[at] = total, text + reading
         paths = best
-    return max((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items())[1]
+    return max((score + chance(at << 5), text) for at, (score, text) in paths.items())[1]
 
 
 def restored_words(token: str, model: np.ndarray) -> list[str]:
-    """The words that a space-separated lower-case ``token`` stands for."""
+    """The words that a space-separated lower-case ``token`` may stand for.
+
+    Short readings are likelier than long ones, so those that take every lookalike for a letter
+    are added to the likeliest. Lookalikes at either edge may be punctuation or part of the word.
+    """
+    if token.isalpha() and not REPEATED.search(token):
+        return [token]
     core = EDGES.sub("", token)
-    if PLAIN.fullmatch(core) and not REPEATED.search(core):
-        return [core]
-    if not any(c.isalpha() for c in core):
+    if not any(map(str.isalpha, core)):
         return []
-    return [*PLAIN.findall(core), *restore(core, model).split()]
+    found = PLAIN.findall(core)
+    whole = SILENT_EDGES.sub("", token)
+    if found == [core] == [whole] and not REPEATED.search(core):
+        return found
+    at = whole.index(core)
+    for part in {core, whole, whole[at:], whole[: at + len(core)]}:
+        if found != [part] or REPEATED.search(part):
+            found += restore(part, model).split()
+        if LOOKALIKE.search(part):
+            found += restore(part, model, 1).split()
+            if REPEATED.search(part):
+                found += restore(part, model, 2).split()
+    return list(dict.fromkeys(found))
 
 
 def word_features(word: str) -> list[int]:
     """Hashes of a word and of its beginnings of three to six letters."""
-    data, found = word.encode("utf-8", "replace"), [zlib.crc32(word.encode("utf-8", "replace"), 1) % FEATURES]
-    return found + [zlib.crc32(word[:k].encode("utf-8", "replace")) % FEATURES for k in range(3, min(6, len(word)) + 1)] if len(data) > 2 else found
+    data = word.encode("utf-8", "replace")
+    found = [zlib.crc32(data, 1) % FEATURES]
+    if len(data) > 2:
+        at = zlib.crc32(word[:2].encode("utf-8", "replace"))
+        for letter in word[2:6]:
+            at = zlib.crc32(letter.encode("utf-8", "replace"), at)
+            found.append(at % FEATURES)
+    return found
 
 
 def tokens(text: str) -> set[str]:
@@ -123,7 +160,7 @@ class Scorer:
 
     def _weight(self, token: str) -> float:
         features = [f for word in restored_words(token, self.model) for f in word_features(word)]
-        weight = self._known[token] = float(self.weights[features].max()) if features else 0.0
+        weight = self._known[token] = max(map(self.weights.item, features), default=0.0)
         return weight
 
     def evidence(self, text: str) -> list[float]:

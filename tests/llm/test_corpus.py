@@ -192,6 +192,14 @@ def test_toxicity_weights_do_not_depend_on_tasks(spark):
     assert many[toxicity.word_features("garden")].max() == 0 < many[toxicity.word_features("blorghead")].min()
 
 
+def test_disguised_words_are_read_whole(spark):
+    """Made-up spellings; 'igloosnort' plays the insult."""
+    model = toxicity.character_model(spark.createDataFrame([("the igloosnort holds many green stones and cool water",)] * 50, "text string"))
+    for token in ("!gloosnort", "(!gloosnort", '"!gloosnort!"', "igl00snort", "!gl00sn0rt!", "igloosnnort", "1g|oosnor+"):
+        assert "igloosnort" in toxicity.restored_words(token, model), token
+    assert set(toxicity.restored_words("cool", model)) == {"cool"} and toxicity.restored_words("1,200!", model) == []
+
+
 def test_token_counts_match_every_segmentation():
     scores = {p: -1.0 - (zlib.crc32(p.encode()) % 97) / 20 for p in ["▁", "a", "b", "c", "ab", "bc", "abc", "▁a", "▁ab", "ca", "é"]}
 
