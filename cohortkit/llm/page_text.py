@@ -24,7 +24,8 @@ from cohortkit.llm.page_examples import labelled_pages
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|iframe|textarea|select|svg|object)\b.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s/])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
+    r"|<(script|style|noscript|template|iframe|textarea|select|svg|object)(?![^\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][\w:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[!?/a-z][^>]*>",
     re.S | re.I,

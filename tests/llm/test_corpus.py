@@ -259,6 +259,11 @@ def test_empty_tables_give_empty_results(spark, rows):
     none = frame(spark, rows).limit(0)
     for result in (
         exact_duplicates.duplicate_groups(none), exact_duplicates.drop_duplicates(none), near_duplicates.near_duplicate_groups(none),
+def test_icons_do_not_swallow_the_text_after_them():
+    for icon in ("<svg-icon name='x'></svg-icon>", "<svg class='a>b' />", "<svg/>", "<object-view>", "<svg><path d='M0'/></svg>"):
+        assert [text for _, text, _ in page_text.leaf_blocks(f"<p>{icon}One.</p><p>Two.</p><svg><text>no</text></svg>")] == ["One.", "Two."], icon
+
+
         near_duplicates.drop_near_duplicates(none), mixing.mix_sources(none), packing.pack_documents(none, RANKS),
         embedding_duplicates.embedding_duplicate_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")),
     ):
