@@ -24,9 +24,9 @@ _LETTERS = np.random.default_rng(3).choice(np.array([-1, 1], np.float32), (CLASS
 
 
 def _letter_classes() -> np.ndarray:
-    """The class of each character of the basic plane: 0 for what is no letter, a to z, and 37 for others."""
-    classes = np.zeros(0x10000, np.uint8)
-    for code in range(0x10000):
+    """The class of each character: 0 for what is no letter, a to z, and 37 for others."""
+    classes = np.zeros(0x110000, np.uint8)
+    for code in range(0x110000):
         char = chr(code)
         if char.isalpha():
             low = ord(char.lower()[0])
@@ -44,7 +44,7 @@ def _trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.array([len(t) + 3 for t in texts])
     owner = np.repeat(np.arange(len(texts)), lengths)
     owner = np.concatenate([[0, 0, 0], owner])
-    kinds = np.where(codes < 0x10000, _CLASS[np.minimum(codes, 0xFFFF)], 27 + codes % 37).astype(np.int32)
+    kinds = _CLASS[codes].astype(np.int32)
     kept = np.concatenate([[True], (kinds[1:] > 0) | (kinds[:-1] > 0)])
     kinds, owner = kinds[kept], owner[kept]
     grams = kinds[:-2] << 12 | kinds[1:-1] << 6 | kinds[2:]

@@ -177,6 +177,12 @@ def test_toxicity_sees_through_disguise(spark):
     rows = [(i, make(i % 4 == 0), int(i % 4 == 0)) for i in range(400)] + [(900, None, 1), (901, "x", None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     scorer = toxicity.fit(df, df)
+def test_emoji_are_no_letters():
+    vectors = language_profiles.text_vectors(["😀🎉 12", "ka to", "ka 😀🎉 to", "𐐨𐐩𐐪"])
+    assert vectors.any(1).tolist() == [False, True, True, True]
+    assert np.array_equal(vectors[1], vectors[2])
+
+
     texts = ["you blorghead", "you bl0rgh3ad!", "you b l o r g h e a d now", "you blorrrrghead", "the green garden", "", None, "the " * 50_000]
     assert (scorer.scores(texts) >= 0.7).tolist() == [True] * 4 + [False] * 4
     scored = toxicity.with_score(df, scorer)
