@@ -9,6 +9,7 @@ text's count is the sum over its words.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm.batches import in_small_batches
 
-#: Marks the beginning of a word in the vocabulary.
-WORD_START = "▁"
+#: Stands for a space in the vocabulary, and for the beginning of a text.
+SPACE = "▁"
+#: Words with the spaces before them, and other white space. No piece reaches over their ends.
+PARTS = re.compile(f"{SPACE}*[^{SPACE}\\n\\t]+|{SPACE}+|\\n+|\\t+")
 #: Log probability of a byte of a character that no piece covers.
 UNKNOWN = -20.0
 
@@ -79,8 +82,9 @@ def count_tokens(words: Iterable[str], endings: dict[str, float]) -> dict[str, i
 def with_token_count(docs: DataFrame, model_file: str, name: str = "n_tokens", remember: int = 200_000) -> DataFrame:
     """``docs`` with the number of tokens of each whole ``text``.
 
-    Words are separated by white space; null, empty and blank texts have none. A task remembers
-    the counts of at most about ``remember`` distinct words at a time.
+    White space counts as the vocabulary has it: runs of spaces are pieces, and a line break or
+    tab is a token of its own. Null and empty texts have none. A task remembers the counts of at
+    most about ``remember`` distinct words at a time.
     """
 
     @F.pandas_udf("long")
@@ -88,11 +92,10 @@ def with_token_count(docs: DataFrame, model_file: str, name: str = "n_tokens", r
         endings = with_endings(piece_scores(model_file))
         known: dict[str, int] = {}
         for batch in batches:
-            texts = [Counter((t or "").split()) for t in batch]
+            texts = [Counter(PARTS.findall(SPACE + t.replace(" ", SPACE))) if t else {} for t in batch]
             if len(known) > remember:
                 known = {}
-            new = {WORD_START + w for words in texts for w in words if w not in known}
-            known.update((w[1:], n) for w, n in count_tokens(new, endings).items())
+            known.update(count_tokens({w for words in texts for w in words if w not in known}, endings))
             yield pd.Series([sum(known[w] * n for w, n in words.items()) for words in texts], dtype="int64")
 
     return in_small_batches(docs).withColumn(name, count(F.col("text").cast("string")))

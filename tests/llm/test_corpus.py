@@ -224,9 +224,15 @@ def test_token_counts_match_every_segmentation():
 
 
 def test_token_counts_of_odd_texts(spark):
-    df = spark.createDataFrame([(1, None), (2, " \n"), (3, "the the"), (4, "the " * 50_000)], "doc_id long, text string")
-    got = {r.doc_id: r.n_tokens for r in token_counts.with_token_count(df, RANKS.replace("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")).collect()}
-    assert got[1] == got[2] == 0 and got[4] == 25_000 * got[3]
+    """White space counts; a text in parts has as many tokens as its segmentation in one go."""
+    vocabulary = RANKS.replace("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")
+    code = "def f(x):\r\n\tif x:\n        return  x\n\n\n    a = 'é\u3000b'  \n"
+    texts = [None, "", " \n", "the the", "the " * 50_000, "a b\nc\n\nd", code]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.n_tokens for r in token_counts.with_token_count(df, vocabulary).collect()}
+    assert [got[i] for i in range(6)] == [0, 0, 2, 2, 50_001, 7]
+    whole = "▁" + code.replace(" ", "▁")
+    assert got[6] == token_counts.count_tokens([whole], token_counts.with_endings(token_counts.piece_scores(vocabulary)))[whole]
 
 
 def test_main_text_of_unseen_pages(spark):
