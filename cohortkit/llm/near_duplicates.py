@@ -127,16 +127,22 @@ def _signatures(width: int):
                     low[full, k] = (np.minimum.reduceat(sets * factor, at[full]) >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 signature = pa.ListArray.from_arrays(np.arange(0, low.size + 1, COORDINATES, dtype=np.int32), low.ravel())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("key").slice(a, b - a), pa.array(np.diff(at)), pa.array(_set_ids(sets, at)), signature],
-                    ["key", "n_shingles", "node", "signature"],
+                    [*(batch.column(c).slice(a, b - a) for c in ("key", "text_id")), pa.array(np.diff(at)), pa.array(_set_ids(sets, at)), signature],
+                    ["key", "text_id", "n_shingles", "node", "signature"],
                 )
 
     return run
 
 
+def _keys() -> tuple[Column, Column]:
+    """A key that is never null, the id or else a hash of the text, and the hash of the text."""
+    text_id = F.xxhash64(F.col("text").cast("string"))
+    return F.coalesce(F.col("doc_id").cast("long"), text_id), text_id
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Texts with a key that is never null: the id, or a hash of the text where there is none."""
-    return in_small_batches(docs).select(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("key"), F.col("text").cast("string").alias("text"))
+    key, text_id = _keys()
+    return in_small_batches(docs).select(key.alias("key"), text_id.alias("text_id"), F.col("text").cast("string").alias("text"))
 
 
 def _tiles(size: Column, item: Column, most: int) -> Column:
@@ -241,10 +247,16 @@ def near_duplicate_groups(
     ``component_id`` (smallest id reachable over links, itself included) and ``kept`` (whether
     that is the document itself). Columns other than ``doc_id`` and ``text`` are ignored. Null and
     empty texts, and those of white space alone, have empty sets and are linked with nothing.
-    Rows sharing an id are one document and share its group. An empty table gives an empty result.
+    Rows that share an id and a text are one document; each other text of an id has a group of its
+    own. An empty table gives an empty result.
     """
+    return _groups(docs, width, percent, agree, list_tile, set_tile).drop("text_id")
+
+
+def _groups(docs: DataFrame, width: int = 5, percent: int = 80, agree: int = 16, list_tile: int = 1024, set_tile: int = 256) -> DataFrame:
+    """The result of :func:`near_duplicate_groups` with ``text_id``, the hash of each text."""
     signed = checkpointed(
-        _keyed(docs).mapInArrow(_signatures(width), "key long, n_shingles long, node long, signature array<int>")
+        _keyed(docs).mapInArrow(_signatures(width), "key long, text_id long, n_shingles long, node long, signature array<int>")
     )
     nodes = signed.where("n_shingles > 0").groupBy("node").agg(F.min("key").alias("key"), F.first("signature").alias("signature"))
     nodes = checkpointed(nodes)
@@ -281,7 +293,7 @@ def near_duplicate_groups(
     return (
         signed.withColumn("node", F.when(F.col("n_shingles") > 0, F.col("node")))
         .join(groups, "node", "left")
-        .select(F.col("key").alias("doc_id"), "n_shingles", F.coalesce("component_id", "key").alias("component_id"))
+        .select(F.col("key").alias("doc_id"), "text_id", "n_shingles", F.coalesce("component_id", "key").alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )
 
@@ -289,8 +301,9 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, all columns kept.
 
-    Takes the options of :func:`near_duplicate_groups`.
+    Takes the options of :func:`near_duplicate_groups`. If several texts share an id, only those
+    that resemble another document go.
     """
-    dropped = checkpointed(near_duplicate_groups(docs, **options).where("NOT kept").select(F.col("doc_id").alias("_key")))
-    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.col("text").cast("string")))
-    return docs.withColumn("_key", key).join(dropped, "_key", "left_anti").select(*docs.columns)
+    dropped = checkpointed(_groups(docs, **options).where("NOT kept").select(F.col("doc_id").alias("_key"), F.col("text_id").alias("_text_id")))
+    key, text_id = _keys()
+    return docs.withColumn("_key", key).withColumn("_text_id", text_id).join(dropped, ["_key", "_text_id"], "left_anti").select(*docs.columns)

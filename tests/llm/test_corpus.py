@@ -88,6 +88,14 @@ def test_near_duplicates_match_all_pairs(spark, rows):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(want)
 
 
+def test_other_texts_of_a_dropped_id_stay(spark):
+    """Made-up texts; two documents share the id 5."""
+    rng = random.Random(9)
+    text, other = words(rng, 60), words(rng, 60)
+    docs = frame(spark, [(1, text, "s"), (5, text + " edit", "s"), (5, other, "s")])
+    assert sorted((r.doc_id, r.text) for r in near_duplicates.drop_near_duplicates(docs).collect()) == [(1, text), (5, other)]
+
+
 def test_embedding_links_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(30, 8))
@@ -169,6 +177,12 @@ def test_languages_of_unseen_texts(spark):
     assert language_profiles.with_language(odd, language_profiles.fit(df.limit(0))).where("lang_pred = 'und'").count() == 4
 
 
+def test_emoji_are_no_letters():
+    vectors = language_profiles.text_vectors(["😀🎉 12", "ka to", "ka 😀🎉 to", "𐐨𐐩𐐪"])
+    assert vectors.any(1).tolist() == [False, True, True, True]
+    assert np.array_equal(vectors[1], vectors[2])
+
+
 def test_toxicity_sees_through_disguise(spark):
     """Made-up texts; 'blorghead' plays the insult."""
     rng = random.Random(8)
@@ -177,12 +191,6 @@ def test_toxicity_sees_through_disguise(spark):
     rows = [(i, make(i % 4 == 0), int(i % 4 == 0)) for i in range(400)] + [(900, None, 1), (901, "x", None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     scorer = toxicity.fit(df, df)
-def test_emoji_are_no_letters():
-    vectors = language_profiles.text_vectors(["😀🎉 12", "ka to", "ka 😀🎉 to", "𐐨𐐩𐐪"])
-    assert vectors.any(1).tolist() == [False, True, True, True]
-    assert np.array_equal(vectors[1], vectors[2])
-
-
     texts = ["you blorghead", "you bl0rgh3ad!", "you b l o r g h e a d now", "you blorrrrghead", "the green garden", "", None, "the " * 50_000]
     assert (scorer.scores(texts) >= 0.7).tolist() == [True] * 4 + [False] * 4
     scored = toxicity.with_score(df, scorer)
@@ -251,6 +259,11 @@ def test_main_text_of_unseen_pages(spark):
     assert got[1] == ("A & B One two three four. Five.", 31) and got[2] == got[3] == ("", 0) and got[4][1] in (0, 499_999)
 
 
+def test_icons_do_not_swallow_the_text_after_them():
+    for icon in ("<svg-icon name='x'></svg-icon>", "<svg class='a>b' />", "<svg/>", "<object-view>", "<svg><path d='M0'/></svg>"):
+        assert [text for _, text, _ in page_text.leaf_blocks(f"<p>{icon}One.</p><p>Two.</p><svg><text>no</text></svg>")] == ["One.", "Two."], icon
+
+
 def test_roles_and_rendering_of_transcripts(spark):
     """Made-up chats with different speaker marks."""
     chats = {
@@ -271,11 +284,6 @@ def test_empty_tables_give_empty_results(spark, rows):
     none = frame(spark, rows).limit(0)
     for result in (
         exact_duplicates.duplicate_groups(none), exact_duplicates.drop_duplicates(none), near_duplicates.near_duplicate_groups(none),
-def test_icons_do_not_swallow_the_text_after_them():
-    for icon in ("<svg-icon name='x'></svg-icon>", "<svg class='a>b' />", "<svg/>", "<object-view>", "<svg><path d='M0'/></svg>"):
-        assert [text for _, text, _ in page_text.leaf_blocks(f"<p>{icon}One.</p><p>Two.</p><svg><text>no</text></svg>")] == ["One.", "Two."], icon
-
-
         near_duplicates.drop_near_duplicates(none), mixing.mix_sources(none), packing.pack_documents(none, RANKS),
         embedding_duplicates.embedding_duplicate_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")),
     ):
