@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortkit.llm import embedding_duplicates as embeddings
 from cohortkit.llm import exact_duplicates as exact
 from cohortkit.llm import language_profiles as languages
-from cohortkit.llm import mixing, packing, page_text, token_counts, toxicity
+from cohortkit.llm import mixing, packing, page_text, phrases, repeated_passages, token_counts, toxicity
 from cohortkit.llm import near_duplicates as near
 
 
@@ -85,3 +85,17 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of tokens of each document under a unigram vocabulary of 32,000 pieces."""
     docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
     return token_counts.with_token_count(docs, tokenizer_file("piece_bpe_32k.model")).select("doc_id", "source", "n_tokens")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that stand elsewhere too."""
+    cut = repeated_passages.without_repeats(_table(spark, folder, "documents"))
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return phrases.collocations(_table(spark, folder, "documents"))
