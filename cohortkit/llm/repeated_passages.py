@@ -170,19 +170,17 @@ def _compared(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
 _SPANS = "node long, begin int, end int"
 
 
-def _compare_groups(rows: DataFrame, length: int, most: int) -> list[DataFrame]:
-    """The repeated spans of ``rows``: their groups by ``key`` compared, after splitting the large ones."""
+def _spans_within(rows: DataFrame, length: int) -> DataFrame:
+    """The repeated spans of ``rows``, each group by ``key`` compared as a whole."""
+    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(lambda batches: _compared(batches, length), _SPANS)
+
+
+def _split_groups(rows: DataFrame, length: int, most: int) -> list[DataFrame]:
+    """The repeated spans of ``rows``, whose groups are too large to compare: halved until they are not."""
     found = []
     while True:
-        sizes = rows.groupBy("key").agg(F.count("*").alias("_n")).where("_n > 1")
-        met = checkpointed(rows.join(sizes, "key"))
-        few = met.where(F.col("_n") <= most).drop("_n").repartition("key").sortWithinPartitions("key")
-        found.append(few.mapInArrow(lambda batches: _compared(batches, length), _SPANS))
-        large = met.where(F.col("_n") > most)
-        if large.isEmpty():
-            return found
         half = F.floor(F.col("spare") / 2).cast("int")
-        halves = large.select(
+        halves = rows.select(
             "key", "node", "size", F.inline(F.array(
                 F.struct("start", half.alias("spare"), "skip", F.substring("body", F.lit(1), half + length).alias("body")),
                 F.struct((F.col("start") + half + 1).alias("start"), (F.col("spare") - half - 1).alias("spare"), (F.col("skip") + half + 1).alias("skip"),
@@ -191,12 +189,19 @@ def _compare_groups(rows: DataFrame, length: int, most: int) -> list[DataFrame]:
         ).where(f"least(start + spare + {length}, size) - greatest(start, 0) >= {length}")
         core = F.expr(f"substring(body, spare + 1, {length} - spare)")
         keyed = checkpointed(halves.withColumn("key", F.xxhash64("key", "spare", core)).withColumn("_whole", F.xxhash64("body")))
-        kinds = keyed.groupBy("key", "_whole").agg(F.count("*").alias("_n"), F.min(F.struct("node", "start", "spare", "skip", "size", "body")).alias("_one"))
-        alike = kinds.where("_n > 1").select("key", "_whole")
-        found.append(keyed.join(alike, ["key", "_whole"], "left_semi").select(
+        kinds = checkpointed(keyed.groupBy("key", "_whole").agg(
+            F.count("*").alias("_n"), F.min(F.struct("node", "start", "spare", "skip", "size", "body")).alias("_one")
+        ))
+        found.append(keyed.join(kinds.where("_n > 1").select("key", "_whole"), ["key", "_whole"], "left_semi").select(
             "node", F.col("start").alias("begin"), (F.col("start") + F.col("spare") + length).alias("end")
         ))
-        rows = kinds.select("key", "_one.*")
+        sizes = checkpointed(kinds.groupBy("key").agg(F.count("*").alias("_n")).where("_n > 1"))
+        kinds = kinds.select("key", "_one.*")
+        found.append(_spans_within(kinds.join(sizes.where(F.col("_n") <= most).select("key"), "key", "left_semi"), length))
+        large = sizes.where(F.col("_n") > most).select("key")
+        if large.isEmpty():
+            return found
+        rows = kinds.join(large, "key", "left_semi")
 
 
 def repeated_spans(texts: DataFrame, length: int = 200, most: int = 20_000) -> DataFrame:
@@ -206,27 +211,33 @@ def repeated_spans(texts: DataFrame, length: int = 200, most: int = 20_000) -> D
     """
     if length < 2 * GRAM:
         raise ValueError(f"passages must have at least {2 * GRAM} bytes")
-    anchors = in_small_batches(texts).mapInArrow(
+    anchors = checkpointed(in_small_batches(texts).mapInArrow(
         lambda batches: _anchors(batches, length), "node long, at int, anchor long, around long"
-    )
-    anchors = checkpointed(anchors)
-    again = anchors.groupBy("anchor").agg(F.count("*").alias("_n")).where("_n > 1").select("anchor")
+    ))
+    # Stored before they are joined: Spark only splits a hot key between two plain shuffles.
+    again = checkpointed(anchors.groupBy("anchor").agg(F.count("*").alias("_n")).where("_n > 1").select("anchor"))
     shared = checkpointed(anchors.join(again, "anchor", "left_semi"))
     kinds = checkpointed(shared.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("node", "at")).alias("one")))
-    copied = shared.join(kinds.where("n > 1"), ["anchor", "around"], "left_semi").select(
+    spans = shared.join(kinds.where("n > 1").select("anchor", "around"), ["anchor", "around"], "left_semi").select(
         "node", (F.col("at") - (length - GRAM)).alias("begin"), (F.col("at") + length).alias("end")
     )
-    unlike = kinds.groupBy("anchor").agg(F.count("*").alias("_n")).where("_n > 1").select("anchor")
-    wanted = (
-        kinds.join(unlike, "anchor", "left_semi").groupBy(F.col("one.node").alias("node"))
-        .agg(F.collect_list(F.struct(F.col("one.at").alias("at"), "anchor")).alias("wanted"))
-    )
-    rows = texts.join(wanted, "node").dropDuplicates(["node"]).mapInArrow(
-        lambda batches: _surroundings(batches, length), "key long, node long, start int, spare int, skip int, size int, body binary"
-    )
-    for spans in _compare_groups(rows, length, most):
-        copied = copied.union(spans)
-    return copied
+    sizes = checkpointed(kinds.groupBy("anchor").agg(F.count("*").alias("_n")).where("_n > 1"))
+
+    def surroundings(of: DataFrame) -> DataFrame:
+        wanted = (
+            kinds.join(of.select("anchor"), "anchor", "left_semi").groupBy(F.col("one.node").alias("node"))
+            .agg(F.collect_list(F.struct(F.col("one.at").alias("at"), "anchor")).alias("wanted"))
+        )
+        return texts.join(wanted, "node").dropDuplicates(["node"]).mapInArrow(
+            lambda batches: _surroundings(batches, length), "key long, node long, start int, spare int, skip int, size int, body binary"
+        )
+
+    spans = spans.union(_spans_within(surroundings(sizes.where(F.col("_n") <= most)), length))
+    large = sizes.where(F.col("_n") > most)
+    if not large.isEmpty():
+        for found in _split_groups(surroundings(large), length, most):
+            spans = spans.union(found)
+    return spans
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
