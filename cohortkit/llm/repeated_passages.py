@@ -204,16 +204,17 @@ def _split_groups(rows: DataFrame, length: int, most: int) -> list[DataFrame]:
         rows = kinds.join(large, "key", "left_semi")
 
 
-def repeated_spans(texts: DataFrame, length: int = 200, most: int = 20_000) -> DataFrame:
+def repeated_spans(texts: DataFrame, length: int = 200, most: int = 100_000) -> DataFrame:
     """``node``, ``begin`` and ``end``: bytes of ``texts`` (long ``node``, binary ``text``) that repeated passages cover.
 
     Spans may overlap or reach past the ends of a text, by what surrounds it.
     """
     if length < 2 * GRAM:
         raise ValueError(f"passages must have at least {2 * GRAM} bytes")
-    anchors = checkpointed(in_small_batches(texts).mapInArrow(
+    # Found twice rather than stored: they would take as much room as the texts.
+    anchors = in_small_batches(texts).mapInArrow(
         lambda batches: _anchors(batches, length), "node long, at int, anchor long, around long"
-    ))
+    )
     # Stored before they are joined: Spark only splits a hot key between two plain shuffles.
     again = checkpointed(anchors.groupBy("anchor").agg(F.count("*").alias("_n")).where("_n > 1").select("anchor"))
     shared = checkpointed(anchors.join(again, "anchor", "left_semi"))
@@ -260,7 +261,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def without_repeats(docs: DataFrame, length: int = 200, most: int = 20_000) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 200, most: int = 100_000) -> DataFrame:
     """Every row of ``docs`` (``doc_id``, ``text``; other columns are ignored) without its repeated passages.
 
     Returns ``doc_id``, ``n_bytes``, ``spans`` (the bytes removed, in order, none touching the next)

@@ -24,7 +24,7 @@ def _repeats(texts, length):
         yield spans, bytes(letter for letter, cut in zip(text, gone) if not cut)
 
 
-@pytest.mark.parametrize("length, most", [(64, 5), (200, 3), (200, 20_000)])
+@pytest.mark.parametrize("length, most", [(64, 5), (200, 3), (200, 100_000)])
 def test_repeated_passages_match_brute_force(spark, length, most):
     rng = random.Random(length + most)
 
