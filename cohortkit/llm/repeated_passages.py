@@ -94,14 +94,21 @@ def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         for block in [*range(GRAM - length, length - GRAM, GRAM), length - GRAM]:
             around = _mixed(around * np.uint64(_STEP) + hashes[at + block])
         row = np.searchsorted(starts, at, "right") - 1
+        # Text that repeats itself has the same anchor and surroundings again and again: one row for all of them.
+        anchor = hashes[at]
+        same = (anchor[1:] == anchor[:-1]) & (around[1:] == around[:-1]) & (row[1:] == row[:-1]) & (np.diff(at) < length)
+        first = np.flatnonzero(np.concatenate([[True], ~same])[: len(at)])
+        last = np.append(first[1:], len(at))[: len(first)] - 1
+        at, more, anchor, around, row = at[first], at[last] - at[first], anchor[first], around[first], row[first]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("node").take(pa.array(row)),
                 pa.array((at - starts[row]).astype(np.int32)),
-                pa.array(hashes[at].view(np.int64)),
+                pa.array(more.astype(np.int32)),
+                pa.array(anchor.view(np.int64)),
                 pa.array(around.view(np.int64)),
             ],
-            ["node", "at", "anchor", "around"],
+            ["node", "at", "more", "anchor", "around"],
         )
 
 
@@ -213,14 +220,15 @@ def repeated_spans(texts: DataFrame, length: int = 200, most: int = 100_000) ->
         raise ValueError(f"passages must have at least {2 * GRAM} bytes")
     # Found twice rather than stored: they would take as much room as the texts.
     anchors = in_small_batches(texts).mapInArrow(
-        lambda batches: _anchors(batches, length), "node long, at int, anchor long, around long"
+        lambda batches: _anchors(batches, length), "node long, at int, more int, anchor long, around long"
     )
     # Stored before they are joined: Spark only splits a hot key between two plain shuffles.
-    again = checkpointed(anchors.groupBy("anchor").agg(F.count("*").alias("_n")).where("_n > 1").select("anchor"))
+    places = F.sum(F.when(F.col("more") > 0, 2).otherwise(1))
+    again = checkpointed(anchors.groupBy("anchor").agg(places.alias("_n")).where("_n > 1").select("anchor"))
     shared = checkpointed(anchors.join(again, "anchor", "left_semi"))
-    kinds = checkpointed(shared.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct("node", "at")).alias("one")))
+    kinds = checkpointed(shared.groupBy("anchor", "around").agg(places.alias("n"), F.min(F.struct("node", "at")).alias("one")))
     spans = shared.join(kinds.where("n > 1").select("anchor", "around"), ["anchor", "around"], "left_semi").select(
-        "node", (F.col("at") - (length - GRAM)).alias("begin"), (F.col("at") + length).alias("end")
+        "node", (F.col("at") - (length - GRAM)).alias("begin"), (F.col("at") + F.col("more") + length).alias("end")
     )
     sizes = checkpointed(kinds.groupBy("anchor").agg(F.count("*").alias("_n")).where("_n > 1"))
 
