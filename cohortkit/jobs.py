@@ -395,6 +395,22 @@ def surveillance_exit_incidence(spark, root):
     return V.surveillance_exit_incidence(c, V.time_to_event_table(c))
 
 
+def upgrade_risk_model(spark, root):
+    """Hazard ratios of baseline traits for an upgrade in the grade-1 cohort."""
+    c = _cohort(spark, root)
+    return V.upgrade_risk_model(c, V.time_to_event_table(c))
+
+
+def upgrade_interval_survival(spark, root):
+    """Upgrade-free survival with upgrades known to lie between two biopsies."""
+    return V.upgrade_interval_survival(_cohort(spark, root))
+
+
+def grade_occupancy(spark, root):
+    """Share of subjects in each grade over time."""
+    return V.grade_occupancy(_cohort(spark, root))
+
+
 def treatment_free_survival(spark, root):
     """Kaplan-Meier curve of the G1 cohort with first treatment as the event."""
     return V.treatment_free_survival(_cohort(spark, root))

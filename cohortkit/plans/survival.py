@@ -11,11 +11,14 @@ first graded biopsy to the first biopsy graded above that entry grade.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions import years_between
 from cohortkit.operators.events import strict_min
+from cohortkit.operators.hazards import proportional_hazards
+from cohortkit.operators.intervals import interval_survival
+from cohortkit.operators.states import state_occupancy
 from cohortkit.operators.survival import competing_incidence, curve_points, kaplan_meier, log_rank, median_time, risk_table
 from cohortkit.plans import study as S
 from cohortkit.plans.cohort import Cohort
@@ -145,3 +148,65 @@ def surveillance_exit_incidence(c: Cohort, tte: DataFrame) -> DataFrame:
         .withColumn("time", years_between("start", F.when(F.col("cause") == "treated", F.col("treated")).otherwise(F.col("end"))))
     )
     return competing_incidence(exits, ["upgrade", "treated"])
+
+
+def upgrade_risk_model(c: Cohort, tte: DataFrame) -> DataFrame:
+    """Which traits at diagnosis and first biopsy predict an upgrade, as hazard ratios.
+
+    Subjects lacking one of the traits are left out."""
+    first = c.first_biopsy.select(
+        S.KEY, "first_cores", F.when(F.col("density_band") == "high", 1).when(F.col("density_band") == "low", 0).alias("high_density")
+    )
+    traits = (
+        tte.join(c.subjects.select(S.KEY, "age_dx"), S.KEY, "left").join(first, S.KEY, "left")
+        .join(c.family_flags.select(S.KEY, "has_first_degree"), S.KEY, "left")
+        .withColumn("first_degree", F.when(F.col("has_first_degree"), 1).otherwise(0))
+    )
+    return proportional_hazards(traits, ["age_dx", "high_density", "first_cores", "first_degree"])
+
+
+def _graded_dates(trimmed: DataFrame) -> DataFrame:
+    return trimmed.where(F.col("biopsy_date").isNotNull() & F.col("grade").isNotNull())
+
+
+def upgrade_intervals(c: Cohort) -> DataFrame:
+    """Per G1 subject, the years from entry between which the upgrade happened: after the last clear
+    biopsy and not after the first that shows it (null if none does). An upgrade at entry leaves the subject out."""
+    seen = _graded_dates(c.g1_trimmed).select(S.KEY, "biopsy_date", "grade")
+    upgrade = F.min(F.when(F.col("grade") != 1, F.col("biopsy_date"))).over(Window.partitionBy(S.KEY))
+    per = seen.withColumn("_right", upgrade).groupBy(S.KEY, "_right").agg(
+        F.min("biopsy_date").alias("_start"),
+        F.max(F.when(F.coalesce(F.col("biopsy_date") < F.col("_right"), F.lit(True)), F.col("biopsy_date"))).alias("_left"),
+    )
+    return per.where("_left IS NOT NULL").select(
+        S.KEY, years_between("_start", "_left").alias("left"), years_between("_start", "_right").alias("right")
+    )
+
+
+def upgrade_interval_survival(c: Cohort) -> DataFrame:
+    """Upgrade-free survival when an upgrade is only known to lie between two biopsies."""
+    return interval_survival(upgrade_intervals(c))
+
+
+def grade_stays(c: Cohort) -> DataFrame:
+    """How long each graded subject stayed in each grade, in years from the first graded biopsy.
+
+    A subject keeps a grade until a biopsy shows another. Of several biopsies on one day the highest
+    grade counts. Follow-up ends at the last biopsy or contact."""
+    by_subject = Window.partitionBy(S.KEY)
+    in_order = by_subject.orderBy("biopsy_date")
+    dates = _graded_dates(c.trimmed).groupBy(S.KEY, "biopsy_date").agg(F.max("grade").alias("grade"))
+    spanned = dates.withColumns({
+        "_start": F.min("biopsy_date").over(by_subject), "_last": F.max("biopsy_date").over(by_subject),
+        "_before": F.lag("grade").over(in_order),
+    }).where("_before IS NULL OR _before <> grade")
+    following = spanned.withColumns({"next": F.lead("grade").over(in_order), "_until": F.lead("biopsy_date").over(in_order)})
+    until = F.coalesce("_until", F.greatest("_last", "last_fu"))
+    return following.join(c.subjects.select(S.KEY, "last_fu"), S.KEY, "left").select(
+        S.KEY, "grade", years_between("_start", "biopsy_date").alias("entered"), years_between("_start", until).alias("left"), "next"
+    )
+
+
+def grade_occupancy(c: Cohort) -> DataFrame:
+    """Share of subjects in each biopsy grade over time since the first graded biopsy."""
+    return state_occupancy(grade_stays(c), "grade")
