@@ -212,6 +212,11 @@ def tidy_cohort(spark: SparkSession, root: str) -> DataFrame:
     return load_snapshot(spark, paths["cohort"]).select(*columns)
 
 
+def spelling_suggestions(spark, root):
+    """Dictionary entries that unmatched relatives and treatments may be misspellings of."""
+    return T.spelling_suggestions(_cohort(spark, root))
+
+
 # ---- baseline tables ------------------------------------------------------------------
 
 

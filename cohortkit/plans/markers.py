@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions import ratio, recode, years_between
 from cohortkit.functions.dates import DAYS_PER_FIXED_YEAR
+from cohortkit.operators.growth import growth_lines
 from cohortkit.plans import study as S
 from cohortkit.plans.cohort import Cohort, _any_not_null
 
@@ -52,11 +53,10 @@ def biopsy_latest_reading(c: Cohort) -> DataFrame:
     )
 
 
-def marker_doubling_time(c: Cohort) -> DataFrame:
-    """Growth of the marker before treatment: the least-squares slope of its natural log per year
-    over all distinct dated levels of biopsies and readings, and the years in which it doubles."""
+def levels_before_treatment(c: Cohort) -> DataFrame:
+    """The distinct dated marker levels of each subject's biopsies and readings, up to the first treatment."""
     first_treatment = c.treatment_rows.groupBy(S.KEY).agg(F.min("trt_date").alias("_treated"))
-    levels = (
+    return (
         c.block_rows.select(
             F.col("owner").alias(S.KEY),
             F.inline(F.array(
@@ -68,7 +68,14 @@ def marker_doubling_time(c: Cohort) -> DataFrame:
         .distinct()
         .join(first_treatment, S.KEY, "left")
         .where(F.coalesce(F.col("date") < F.col("_treated"), F.lit(True)))
+        .drop("_treated")
     )
+
+
+def marker_doubling_time(c: Cohort) -> DataFrame:
+    """Growth of the marker before treatment: the least-squares slope of its natural log per year
+    over all distinct dated levels of biopsies and readings, and the years in which it doubles."""
+    levels = levels_before_treatment(c)
     per = levels.groupBy(S.KEY).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("date").alias("first_date"),
@@ -84,6 +91,16 @@ def marker_doubling_time(c: Cohort) -> DataFrame:
     )
 
 
+def marker_growth_model(subjects: DataFrame, levels: DataFrame) -> DataFrame:
+    """Yearly growth of each subject's log marker, from a model of all subjects.
+
+    ``levels`` has ``date`` and ``level`` per value; time counts from a subject's first. Subjects with
+    few values are drawn towards the mean slope, and those without any get it."""
+    started = F.min("date").over(Window.partitionBy(S.KEY))
+    values = levels.select(S.KEY, (F.datediff("date", started) / DAYS_PER_FIXED_YEAR).alias("t"), F.ln("level").alias("y"))
+    return growth_lines(subjects.select(S.KEY).join(values, S.KEY, "left"), S.KEY)
+
+
 def _event(kind: str, date: str, **values: Column) -> Column:
     """An event of the log; columns that its kind lacks are null."""
     types = {"label": "string", "marker": "double", "biopsy_vol": "double", "grade": "int", "pos_cores": "int"}

@@ -49,6 +49,8 @@ DENSITY_LABELS = ("low", "high")
 
 # First-line treatment: hormone therapy followed by radiotherapy or surgery counts as the latter.
 FIRST_LINE_BRIDGES = (("lhrh", "rt", "rt"), ("lhrh", "rp", "rp"))
+# Treatment modalities after recoding.
+MODALITIES = ("lhrh", "rt", "rp")
 NO_TREATMENT = "no_treat"
 
 # Origin of diagnostic biopsies (before recoding) and of exported biopsies (after recoding).

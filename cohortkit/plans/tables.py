@@ -13,6 +13,7 @@ from cohortkit.operators.events import enrich, first_event_all_ties, first_line,
 from cohortkit.operators.nested import empty_if_null, nest
 from cohortkit.operators.ordered import fill_down, with_row_number
 from cohortkit.operators.stats import profile_numeric
+from cohortkit.operators.suggest import suggest_entries
 from cohortkit.plans import study as S
 from cohortkit.plans.cohort import Cohort, _all_null, _any_not_null, kin_key
 from cohortkit.session import checkpointed
@@ -347,3 +348,18 @@ def nested_cohort(c: Cohort) -> DataFrame:
         *[empty_if_null(a, types[a].elementType) for a in arrays],
         "cohort",
     )
+
+
+def spelling_suggestions(c: Cohort) -> DataFrame:
+    """Relatives and treatments that no dictionary entry matches, with the entries they may stand for."""
+
+    def suggested(field: str, values: DataFrame, entries: DataFrame) -> DataFrame:
+        counted = values.where("value IS NOT NULL").groupBy("value").agg(F.count("*").alias("n_rows"))
+        found = suggest_entries(counted, entries)
+        return found.select(F.lit(field).alias("field"), "value", "suggestion", "distance", "n_rows")
+
+    relatives = c.family.select(kin_key("fam_hx").alias("value"))
+    modalities = c.spark.createDataFrame([(m,) for m in S.MODALITIES], "entry string")
+    return suggested("fam_hx", relatives, c.kin.select(F.col("relation").alias("entry"))).unionByName(
+        suggested("trt_mod", c.treatments.select(F.col("trt_mod").alias("value")), modalities)
+    )

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from cohortkit.operators.growth import growth_lines
 from cohortkit.operators.hazards import proportional_hazards
 from cohortkit.operators.intervals import interval_survival
 from cohortkit.operators.states import state_occupancy
@@ -105,3 +106,56 @@ def test_two_states_give_the_product_limit(spark):
     assert [tuple(r)[:5] for r in got] == [(0.0, 1, 4, 0, 0), (0.0, 2, 0, 0, 0), (2.0, 1, 4, 1, 0), (2.0, 2, 0, 0, 1), (4.0, 1, 2, 1, 0), (4.0, 2, 1, 0, 1)]
     assert [r.share for r in got if r.state == 1] == pytest.approx([1, 3 / 4, 3 / 8])
     assert [r.share for r in got if r.state == 2] == pytest.approx([0, 1 / 4, 5 / 8])
+
+
+def _lines(rng, subjects):
+    """Made-up subjects with a known common slope of 0.2 and few values each."""
+    for i in range(subjects):
+        u, v = rng.gauss(0, 0.5), rng.gauss(0, 0.15)
+        for _ in range(rng.randrange(1, 5)):
+            t = rng.uniform(0, 8)
+            yield i, t, 2 + u + (0.2 + v + 0.1 * u) * t + rng.gauss(0, 0.2)
+
+
+def test_growth_lines_maximise_the_likelihood(spark):
+    rows = list(_lines(random.Random(3), 120))
+    got = growth_lines(spark.createDataFrame([*rows, (900, None, None), (901, None, 2.0)], "id int, t double, y double"), "id").collect()
+    k = got[0].mean_slope
+    assert k == pytest.approx(0.2, abs=0.06)
+    assert {r.id: r.slope for r in got if r.n_values == 0} == {900: k, 901: k}
+    per = {}
+    for i, t, y in rows:
+        per.setdefault(i, []).append((t, y))
+
+    def deviance(theta):
+        """From the whole covariance matrix of each subject."""
+        m, k, a, b, c, noise = theta
+        spread = np.array([[a, 0], [b, c]]) @ np.array([[a, b], [0, c]])
+        total = 0.0
+        for values in per.values():
+            t, y = np.array(values).T
+            x = np.column_stack([np.ones(len(t)), t])
+            v = x @ spread @ x.T + noise**2 * np.eye(len(t))
+            rest = y - m - k * t
+            total += np.linalg.slogdet(v)[1] + rest @ np.linalg.solve(v, rest)
+        return total
+
+    theta = np.array([2, k, 0.5, 0.05, 0.15, 0.2])
+    for _ in range(12):
+        gradient, hessian = _derivatives(deviance, theta)
+        theta = theta - np.linalg.solve(hessian, gradient)
+    assert k == pytest.approx(theta[1], abs=1e-4)
+    m, k, a, b, c, noise = theta
+    spread = np.array([[a, 0], [b, c]]) @ np.array([[a, b], [0, c]])
+    for r in got:
+        if r.n_values:
+            t, y = np.array(per[r.id]).T
+            x = np.column_stack([np.ones(len(t)), t])
+            own = spread @ x.T @ np.linalg.solve(x @ spread @ x.T + noise**2 * np.eye(len(t)), y - m - k * t)
+            assert r.slope == pytest.approx(k + own[1], abs=5e-4)
+
+
+def test_growth_without_two_times_is_unknown(spark):
+    rows = spark.createDataFrame([(1, 2.0, 1.0), (2, None, None)], "id int, t double, y double")
+    assert {tuple(r) for r in growth_lines(rows, "id").collect()} == {(1, 1, None, None), (2, 0, None, None)}
+    assert growth_lines(rows.limit(0), "id").count() == 0
