@@ -139,13 +139,50 @@ def mix_sources(
     nearest = F.when(2 * F.col("item.words") >= F.col("item.size"), F.col("item.size")).otherwise(0.0)
     last = F.col("item").withField("words", nearest)
     decided.append(open_items.select("source", last.alias("item")))
-    result = decided[0]
+    items = decided[0]
     for part in decided[1:]:
-        result = result.union(part)
+        items = items.union(part)
     copies = (F.col("item.whole") + F.when(F.col("item.words") > 0, 1).otherwise(0)).cast("long")
-    return result.select(
+    result = items.select(
         "item.doc_id", "source.source", F.col("item.size").cast("long").alias("size"), "source.source_size", "source.target", copies.alias("copies")
-    ).select("doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+    )
+    return _settled(checkpointed(result), most).select(
+        "doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
+    )
+
+
+def _settled(mix: DataFrame, most: float) -> DataFrame:
+    """``mix`` with what each source lacks or has too much made up by a few documents.
+
+    The last document of a source is taken whole or not at all, and it may be a large one. One document
+    of each order of size (from 2^k words up to twice that) stands by to be taken once more or
+    once less, and the largest that bring the source nearer to its target are used.
+    """
+    can_add, can_drop = (F.col("copies") + 1 <= most) & (F.col("size") > 0), F.col("copies") > 0
+    pick = F.struct(F.xxhash64("doc_id").alias("draw"), "doc_id", F.col("size").cast("double").alias("size"))
+    orders = mix.groupBy("source", "target", F.floor(4 * F.log2(F.greatest("size", F.lit(1)))).alias("order")).agg(
+        F.sum(F.col("size") * F.col("copies")).alias("taken"), F.min(F.when(can_add, pick)).alias("more"), F.min(F.when(can_drop, pick)).alias("less")
+    )
+    per_source = orders.groupBy("source").agg(
+        (F.max("target") - F.sum("taken")).alias("lacking"), F.sort_array(F.collect_list(F.struct("order", "more", "less")), asc=False).alias("orders")
+    )
+
+    def step(state: Column, order: Column) -> Column:
+        sign = F.when(state["lacking"] > 0, 1).otherwise(-1)
+        found = F.when(state["lacking"] > 0, order["more"]).otherwise(order["less"])
+        nearer = F.coalesce(found["size"] < 2 * F.abs(state["lacking"]), F.lit(False))
+        change = F.array(F.struct(found["doc_id"].alias("doc_id"), sign.alias("change")))
+        return F.struct(
+            F.when(nearer, state["lacking"] - sign * found["size"]).otherwise(state["lacking"]).alias("lacking"),
+            F.when(nearer, F.concat(state["changes"], change)).otherwise(state["changes"]).alias("changes"),
+        )
+
+    doc_id = mix.schema["doc_id"].dataType.simpleString()
+    start = F.struct(F.col("lacking"), F.expr(f"cast(array() AS array<struct<doc_id: {doc_id}, change: int>>)").alias("changes"))
+    changes = per_source.select("source", F.explode(F.aggregate("orders", start, step)["changes"]).alias("c"))
+    key = F.struct("doc_id", "source")
+    changed = changes.select("c.doc_id", "source", "c.change").select(key.alias("_key"), "change")
+    return mix.withColumn("_key", key).join(changed, "_key", "left").withColumn("copies", F.col("copies") + F.coalesce("change", F.lit(0))).drop("_key", "change")
 
 
 def _is_small(targets: DataFrame, rows: int = 10_000) -> bool:

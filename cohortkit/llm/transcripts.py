@@ -27,6 +27,10 @@ ALIASES = {
     "user": "user human customer client me question you q prompt",
     "assistant": "assistant bot ai agent model answer response a support helper",
 }
+#: Aliases that also introduce parts of an ordinary text.
+LOOSE = set("instruction instructions context me question you q prompt model answer response a support helper".split())
+#: Words that introduce parts of a text and are nobody's name.
+LABELS = set("note notes example examples tip hint warning important summary step result source ps edit update".split())
 _ROLE_OF = {name: role for role, names in ALIASES.items() for name in names.split()}
 MARKER = re.compile(
     r"^\s*(?:\[[\d:. apm-]+\]\s*|\(?\d{1,2}:\d\d\)?\s*)?"
@@ -50,12 +54,40 @@ def read_line(line: str) -> tuple[str, str, tuple[str, ...]]:
     return name, text, (f"marker {marker}", f"words {sum(words > n for n in (0, 8, 25, 60))}", f"asks {text.rstrip().endswith('?')}")
 
 
+def speakers(names: list[str], opening: str) -> tuple[set[str], set[str]]:
+    """Which of the ``names`` before a colon or dash speak: surely, and perhaps.
+
+    ``opening`` is the name on the first line, if any. A role's plain name always speaks. Any other word
+    may just introduce a part of a text, as ``Note:`` and ``Answer:`` do. Looser aliases speak if they open the
+    transcript, or answer one that does. Personal names speak where a role has no plain name: surely if
+    they come back, and perhaps if the transcript opens with one and has three at most.
+    """
+    known = {n: _ROLE_OF[n.split(" ")[0]] for n in names if n.split(" ")[0] in _ROLE_OF}
+    sure = {n for n in known if n.split(" ")[0] not in LOOSE}
+    roles = {known[n] for n in sure}
+    if opening in known:
+        sure |= {opening} | {n for n in known if not roles & {"user", "assistant"}}
+    if {"user", "assistant"} <= roles or not opening:
+        return sure, set()
+    personal = [n for n in names if n not in known and n not in LABELS and not n[-1].isdigit()]
+    again = {n for n in personal if personal.count(n) > 1}
+    return sure | again, set(personal) - again if opening in {*sure, *personal} and len(set(personal)) <= 3 else set()
+
+
 def read_lines(lines: list[str]) -> list[tuple[str, str, tuple[str, ...]]]:
-    """All lines of a transcript; that none has a marker is a feature of its own."""
+    """All lines of a transcript. A word that marks no speaker stays part of its line, as does a doubtful name."""
     found = [read_line(line) for line in lines]
-    if any(name for name, _, _ in found):
-        return found
-    return [(name, text, ("marker missing", *features[1:])) for name, text, features in found]
+    opening = next((name for line, (name, _, _) in zip(lines, found) if line.strip()), "")
+    sure, perhaps = speakers([name for name, _, _ in found if name], opening)
+    read = []
+    for line, (name, text, features) in zip(lines, found):
+        if name and name not in sure:
+            name, text, features = (name, line, features) if name in perhaps else ("", line, ("marker none", *features[1:]))
+        read.append((name, text, features))
+    if any(name for name, _, _ in read):
+        return read
+    # That no line has a marker is a feature of its own.
+    return [(name, text, ("marker missing", *features[1:])) for name, text, features in read]
 
 
 @dataclass

@@ -121,7 +121,7 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     by_source = {r.source: r for r in mix}
     assert sum(r.target for r in by_source.values()) == pytest.approx(total)
     for source, r in by_source.items():
-        assert abs(sum(x.taken for x in mix if x.source == source) - r.target) <= 40
+        assert abs(sum(x.taken for x in mix if x.source == source) - r.target) <= 3
         assert r.target <= 3 * r.source_size
     assert sorted(mixing.mix_sources(docs.repartition(5), block=8).collect(), key=str) == sorted(mix, key=str)
     assert mixing.apply_mix(docs, mixing.mix_sources(docs)).count() == sum(
@@ -280,6 +280,29 @@ def test_roles_and_rendering_of_transcripts(spark):
     assert all(got[t].roles == [] and got[t].rendered == "" for t in (None, "", "\n \n"))
 
 
+def test_words_before_a_colon_stay_unless_somebody_speaks():
+    """Made-up answers with labelled parts, alone and within a chat."""
+    model = transcripts.default_model()
+    answer = "Like this.\nNote: use butter.\nStep 1: mix.\nExample: two eggs.\nAnswer: 42"
+    assert [text for _, text in transcripts.parse(answer, model)] == [answer]
+    chat = f"User: How do I bake it?\nAssistant: {answer}\nNote: let it cool.\nUser: Thanks"
+    assert transcripts.parse(chat, model) == [("user", "How do I bake it?"), ("assistant", f"{answer}\nNote: let it cool."), ("user", "Thanks")]
+
+
+def test_roles_behind_unknown_names():
+    """Made-up chats between people whose names the model has never seen."""
+    rng, model, right, total = random.Random(6), transcripts.default_model(), 0, 0
+    asks = ["Is the shop open today?", "Can you help me with my order?", "What does it cost?", "And how long does it take?"]
+    answers = ["It is open until six, and on Sundays until noon.", "Of course. Please tell me the number that you find on the receipt.", "It costs twelve, with the delivery included in the price."]
+    for _ in range(200):
+        user, helper = rng.sample(["Zoe", "Carl", "Ines", "Yusuf", "Lea", "Tom"], 2)
+        turns = [("user", user, rng.choice(asks)) if i % 2 == 0 else ("assistant", helper, rng.choice(answers)) for i in range(rng.randint(2, 7))]
+        found = transcripts.parse("\n".join(f"{name}: {text}" for _, name, text in turns), model)
+        assert all(text in "\n".join(t for _, t in found) for _, _, text in turns)
+        right, total = right + ([r for r, _ in found] == [r for r, _, _ in turns]), total + 1
+    assert right / total >= 0.9
+
+
 def test_empty_tables_give_empty_results(spark, rows):
     none = frame(spark, rows).limit(0)
     for result in (
