@@ -24,8 +24,8 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares 80% of its five-word shingles stays."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """One document of each group that shares 80% of its two-word shingles stays."""
+    return near_duplicates.drop_near_duplicates(docs, width=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
