@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 
@@ -38,9 +39,12 @@ def test_equal_buckets_are_not_read(spark):
     rows = [(i, "s1", [(i, 1)], "x") for i in range(200)]
     before, after = _saved(spark, rows, "before"), _saved(spark, [(7, "s2", [(7, 1)], "x"), *(r for r in rows if r[0] != 7)], "after")
     (bucket,) = changed_buckets(spark, before, after)
-    found = snapshot_changes(spark, before, after, "id")
-    assert found.inputFiles() and all(f"/{BUCKET}={bucket}/" in file for file in found.inputFiles())
-    assert [tuple(r) for r in found.collect()] == [(7, "changed", ["site"])]
+    for path in (before, after):
+        for file in Path(f"{path}/rows").glob("*/*.parquet"):
+            if file.parent.name != f"{BUCKET}={bucket}":
+                # Made unreadable for the test: any read of it would fail.
+                file.write_bytes(b"not a table")
+    assert [tuple(r) for r in snapshot_changes(spark, before, after, "id").collect()] == [(7, "changed", ["site"])]
     with pytest.raises(ValueError):
         changed_buckets(spark, before, _saved(spark, rows, "other", buckets=8))
 
