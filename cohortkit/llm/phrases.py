@@ -6,8 +6,8 @@ one per next word. When a task's trie is full, its largest subtrees leave as run
 order. Spark merges all runs, each partition a range of phrases, and adds up their counts.
 
 Only phrases that can be frequent enter a trie. A first pass adds up how many phrases fall into each
-of a fixed number of buckets. A phrase can only be frequent if its own bucket and those of all its
-parts reach the threshold, so this leaves out rare phrases and nothing else. The table of buckets has
+of a fixed number of buckets, two for each phrase. A phrase can only be frequent if both its buckets and
+those of all its parts reach the threshold, so this leaves out rare phrases and nothing else. The table of buckets has
 the same size for every corpus: the larger the corpus, the more rare phrases go through the tries.
 """
 
@@ -36,6 +36,11 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(32))) * _STEP
+    return x ^ (x >> np.uint64(29)) * np.uint64(0xD6E8FEB86659FD93)
+
+
 class _Words:
     """The words of a batch of texts: a code for each, their spelling, and which pieces they belong to."""
 
@@ -66,7 +71,7 @@ class _Words:
         self.spelling = np.array(words.dictionary.to_pylist(), object)
 
     def buckets(self) -> list[np.ndarray]:
-        """For each length, the bucket of the phrase from each word on; -1 where the piece is too short."""
+        """For each length, the two buckets of the phrase from each word on; -1 where the piece is too short."""
         hashes = pd.util.hash_array(self.spelling) if len(self.spelling) else np.zeros(0, np.uint64)
         seeds = pd.util.hash_array(np.array(self.langs, object)) if self.langs else np.zeros(0, np.uint64)
         single = hashes[self.code]
@@ -76,9 +81,11 @@ class _Words:
             if length > 1:
                 running = running[:-1] * _STEP + single[length - 1 :]
                 running ^= running >> np.uint64(29)
-            bucket = ((running * _STEP) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
-            bucket[self.piece[: len(bucket)] != self.piece[length - 1 :]] = -1
-            found.append(bucket)
+            # Each half of the table has its own bucket, so a rare phrase must meet frequent ones in both to pass.
+            halves = [(_mixed(running + np.uint64(half)) >> np.uint64(65 - BUCKET_BITS)).astype(np.int64) + (half << (BUCKET_BITS - 1)) for half in (0, 1)]
+            pair = np.stack(halves)
+            pair[:, self.piece[: len(running)] != self.piece[length - 1 :]] = -1
+            found.append(pair)
             if len(running) < 2:
                 break
         return found
@@ -171,7 +178,7 @@ def _runs(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, least: int) -
         group = words.lang.astype(np.int64)
         for length, bucket in enumerate(words.buckets(), 1):
             # A phrase of n words needs both its parts of n - 1 words.
-            passed = (passed if length == 1 else passed[:-1] & passed[1:]) & (bucket >= 0) & frequent[bucket]
+            passed = (passed if length == 1 else passed[:-1] & passed[1:]) & (bucket[0] >= 0) & frequent[bucket].all(axis=0)
             at = np.flatnonzero(passed)
             if not len(at):
                 break
