@@ -288,3 +288,20 @@ def test_written_csv_reads_back_with_na_for_null(spark, tmp_path):
     write_csv(spark.createDataFrame([(1, None), (2, "x")], "a int, b string"), str(tmp_path / "out"))
     rows = spark.read.option("header", True).csv(str(tmp_path / "out")).collect()
     assert sorted(tuple(r) for r in rows) == [("1", "NA"), ("2", "x")]
+
+
+def test_upgrades_lie_between_the_last_clear_biopsy_and_the_next(edge):
+    """Worked out by hand: only subjects 1 and 5 are upgraded, at their second biopsy."""
+    found = {r["id"]: (r["left"], r["right"]) for r in V.upgrade_intervals(edge).collect()}
+    assert found == {1: (0.0, 2.0), 2: (0.0, None), 3: (pytest.approx(2 + 1 / 365, abs=0.003), None), 5: (0.0, 4.0), 6: (0.0, None), 7: (0.0, None)}
+
+
+def test_grade_shares_of_the_small_sheet(edge):
+    """Seven subjects start in grade 1 (six) or 2 (one); subject 1 goes to 3 after 2 years and to 2 after 3, subject 5 to 2 after 4."""
+    rows = {(r["time"], r["grade"]): tuple(r)[2:] for r in V.grade_occupancy(edge).collect()}
+    assert rows[0.0, 1] == (6, 0, 0, pytest.approx(6 / 7)) and rows[0.0, 2] == (1, 0, 0, pytest.approx(1 / 7))
+    assert rows[2.0, 1][1:3] == (1, 0) and rows[2.0, 3][1:3] == (0, 1)
+    assert rows[3.0, 3] == (1, 1, 0, pytest.approx(0)) and rows[3.0, 2][2] == 1
+    assert {t for t, _ in rows} == {0.0, 2.0, 3.0, 4.0}
+    for time in {t for t, _ in rows}:
+        assert sum(row[3] for (t, _), row in rows.items() if t == time) == pytest.approx(1)
