@@ -1,10 +1,10 @@
 """Exact deduplication: a tree merge of sorted digest runs.
 
 Every document becomes one small row (its id and a digest of its normalised text). The rows are
-dealt into runs. In each round, groups of ``fan_in`` neighbouring runs meet: equal digests merge
-and the group keeps one verified survivor and a count, sorted by digest, so what travels shrinks
-at every level and a text copied millions of times never meets in one task as single rows. After
-the last round one logical run is left, still spread over the cluster by digest.
+dealt into runs, each sorted by digest. In each round, groups of ``fan_in`` neighbouring runs
+meet: their sorted rows are merged, and of equal digests one verified survivor and a count go on,
+so what travels shrinks at every level and a text copied millions of times never meets in one task
+as single rows. After the last round one logical run is left, still spread over the cluster by digest.
 
 Only DataFrame functions are used. Texts are equal when they are identical after lower-casing
 A-Z; a merge needs the SHA-256 digest, the byte length and a second hash to agree.
@@ -44,6 +44,8 @@ def merge_runs(digests: DataFrame, runs: int = 64, fan_in: int = 8, keep: str =
     groups that hold no other.
     """
     best = {"largest": F.max, "smallest": F.min}[keep]
+    # Spark can't hash an aggregate whose result is a struct. It sorts instead, so each round merges sorted runs.
+    survivor = best(F.when(F.col("keep_id").isNotNull(), F.struct("keep_id")))["keep_id"]
     level = digests.select(
         *TEXT_KEY,
         F.pmod(F.xxhash64("doc_id"), F.lit(runs)).alias("run"),
@@ -51,11 +53,7 @@ def merge_runs(digests: DataFrame, runs: int = 64, fan_in: int = 8, keep: str =
         F.lit(1).cast("long").alias("group_size"),
     )
     while True:
-        level = (
-            level.groupBy("run", *TEXT_KEY)
-            .agg(best("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
-            .sortWithinPartitions("run", "digest")
-        )
+        level = level.groupBy("run", *TEXT_KEY).agg(survivor.alias("keep_id"), F.sum("group_size").alias("group_size"))
         if runs == 1:
             return level.drop("run")
         runs = -(-runs // fan_in)

@@ -31,6 +31,14 @@ OTHER = {
     ],
 }
 
+#: Containers of reader comments, which may stand inside the article.
+COMMENTS = [
+    'div id="comments"', 'section class="comments"', 'div class="comment-section"', 'ol class="comment-list"', 'div class="comments-area"',
+    'div class="reader comments"', 'div id="disqus_thread"', 'div class="replies"', 'section id="discussion"', 'div class="responses"',
+]
+#: Elements around the whole page whose names tell its state, not what it holds.
+STATES = ["div class=\"page has-sidebar\"", 'div class="site menu-closed"', 'div id="wrapper" class="comment-open"', 'div class="layout with-ads"', "div", 'div id="page"']
+
 
 def _words(rng: random.Random, low: int, high: int) -> str:
     words = ["".join(rng.choices("aeioulnrst", k=rng.randint(2, 9))) for _ in range(rng.randint(low, high))]
@@ -47,6 +55,14 @@ def _part(rng: random.Random, opening: str, kind: str) -> list[tuple[str, bool |
     return [(f"<{opening}>{inside}</{opening.split()[0]}>", False)]
 
 
+def _comments(rng: random.Random) -> tuple[str, bool]:
+    """Reader comments, with or without an element, a name and a reply button for each."""
+    each = rng.choice(["<p>{}.</p>", '<div class="comment"><b>{}</b><p>{}.</p></div>', '<li><article class="comment-body"><p>{}</p><p>{}.</p></article></li>', "<div><h4>{}</h4><div><p>{}.</p></div><a href='#'>reply</a></div>"])
+    inside = "".join(each.format(*[_words(rng, 1, 3 if each.count("{}") > k + 1 else 40) for k in range(each.count("{}"))]) for _ in range(rng.randint(1, 5)))
+    opening = rng.choice(COMMENTS)
+    return f"<{opening}>{rng.choice(['', '<h3>' + _words(rng, 1, 2) + '</h3>'])}{inside}</{opening.split()[0]}>", False
+
+
 def labelled_page(rng: random.Random) -> list[tuple[str, bool]]:
     """Pieces of one page's HTML in order, each with whether its text is main text."""
 
@@ -58,17 +74,20 @@ def labelled_page(rng: random.Random) -> list[tuple[str, bool]]:
         return found
 
     opening = rng.choice(MAIN)
-    page = [(f"<html><head><title>{_words(rng, 3, 9)}</title></head><body>", False), *others(4), (f"<{opening}>", True)]
+    state = rng.choice(STATES) if opening in ("article", "main") and rng.random() < 0.5 else "div"
+    page = [(f"<html><head><title>{_words(rng, 3, 9)}</title></head><body><{state}>", False), *others(4), (f"<{opening}>", True)]
     page.append((f"<{rng.choice(['h1', 'h2'])}>{_words(rng, 1, 10)}</h1>", True))
     for _ in range(rng.randint(1, 9)):
-        text = rng.choice(["<p>{}.</p>", "<p>{}.</p>", "<p>{}.", "<p><b>{}</b></p>", "<h2>{}</h2>", "<blockquote>{}.</blockquote>", "<ul><li>{}</li></ul>", "<p>{}, <a href='#'>a link</a>.</p>"])
-        page.append((text.format(_words(rng, 1, 70)), True))
+        text = rng.choice(["<p>{}.</p>", "<p>{}.</p>", "<p>{}.", "<p><b>{}</b></p>", "<h2>{}</h2>", "<h3>{}</h3>", "<blockquote>{}.</blockquote>", "<ul><li>{}</li></ul>", "<p>{}, <a href='#'>a link</a>.</p>"])
+        page.append((text.format(_words(rng, 1, rng.choice([3, 70, 70]))), True))
         if rng.random() < 0.15:
             page += others(1)
-    return [*page, (f"</{opening.split()[0]}>", True), *others(4), ("</body></html>", False)]
+    if rng.random() < 0.3:
+        page.append(_comments(rng))
+    return [*page, (f"</{opening.split()[0]}>", True), *others(4), ("</div></body></html>", False)]
 
 
-def labelled_pages(n: int = 240, seed: int = 5) -> list[list[tuple[str, bool]]]:
+def labelled_pages(n: int = 400, seed: int = 5) -> list[list[tuple[str, bool]]]:
     """``n`` labelled pages, the same for the same ``seed``."""
     rng = random.Random(seed)
     return [labelled_page(rng) for _ in range(n)]

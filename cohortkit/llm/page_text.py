@@ -37,6 +37,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*[\"']?([^\"'>]*)", re.I)
 NAME_WORD = re.compile(r"[a-z]+")
 LENGTHS = (2, 5, 10, 20, 40, 80)
+#: Elements whose names describe the state of the whole page.
+WHOLE_PAGE = frozenset(("html", "body"))
+#: Elements that hold a text of their own. Names outside them say little about what is inside.
+WHOLE_TEXT = frozenset(("article", "main"))
 
 
 def leaf_blocks(page: str) -> Iterator[tuple[int, str, frozenset[str]]]:
@@ -73,8 +77,12 @@ def leaf_blocks(page: str) -> Iterator[tuple[int, str, frozenset[str]]]:
         elif name not in VOID:
             if stack and stack[-1][0] == "p":
                 stack.pop()
-            own = {f"in {name}"} | {f"named {w}" for n in NAMES.findall(tag[4]) for w in NAME_WORD.findall(n.lower())}
-            stack.append((name, (stack[-1][1] if stack else frozenset()) | own))
+            names = [] if name in WHOLE_PAGE else NAMES.findall(tag[4])
+            own = {f"in {name}"} | {f"named {w}" for n in names for w in NAME_WORD.findall(n.lower())}
+            around = stack[-1][1] if stack else frozenset()
+            if name in WHOLE_TEXT:
+                around = frozenset(f.replace("named ", "around ", 1) for f in around)
+            stack.append((name, around | own))
     if at < len(page):
         parts.append(page[at:])
     yield from block()

@@ -72,6 +72,12 @@ def test_last_of_equal_texts_stays(spark, rows):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({k for k, _ in want.values()})
 
 
+def test_every_round_merges_sorted_runs(spark, rows):
+    digests = exact_duplicates.text_digests(frame(spark, rows))
+    plan = exact_duplicates.merge_runs(digests, runs=8, fan_in=2)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("SortAggregate") == 8 and "HashAggregate" not in plan
+
+
 def test_near_duplicates_match_all_pairs(spark, rows):
     def shingles(text, width):
         w = (text or "").lower().split()
@@ -259,6 +265,19 @@ def test_main_text_of_unseen_pages(spark):
     assert got[1] == ("A & B One two three four. Five.", 31) and got[2] == got[3] == ("", 0) and got[4][1] in (0, 499_999)
 
 
+def test_comments_inside_an_article_go():
+    """Made-up pages: comments within the article, and a body whose classes tell its state."""
+    story = "<h1>Title</h1><p>The first paragraph of a short story.</p><p>The second one.</p><p>A third.</p>"
+    want = "Title The first paragraph of a short story. The second one. A third."
+    comments = "<div id='comments'><p>I liked this story very much, thank you.</p><div><p>Me too.</p></div></div>"
+    for page in (
+        f"<html><body><article>{story}{comments}</article></body></html>",
+        f"<html><body><div class='content'>{story}</div>{comments}</body></html>",
+        f"<html><body class='menu-closed comment-open'><nav><a href='#'>Home</a></nav><article>{story}</article></body></html>",
+    ):
+        assert page_text.main_text(page, page_text.default_model()) == want, page
+
+
 def test_icons_do_not_swallow_the_text_after_them():
     for icon in ("<svg-icon name='x'></svg-icon>", "<svg class='a>b' />", "<svg/>", "<object-view>", "<svg><path d='M0'/></svg>"):
         assert [text for _, text, _ in page_text.leaf_blocks(f"<p>{icon}One.</p><p>Two.</p><svg><text>no</text></svg>")] == ["One.", "Two."], icon
