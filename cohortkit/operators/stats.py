@@ -1,8 +1,8 @@
 """Summary statistics as DataFrame aggregates.
 
-Exact quantiles are computed from counts per distinct value: the data is reduced by a
-partial aggregate to (group, value, count) and only that table is sorted. A task holds the
-distinct values of a group, however many rows share them. Interpolation is at rank ``1 + (m - 1) p`` among the ``m`` sorted
+Exact quantiles are computed from counts per distinct value. These are added up per narrow range
+of values first, which shows the ranges that hold the wanted ranks; only the values in those are
+sorted. So no task holds all values of a group, even if each occurs once. Interpolation is at rank ``1 + (m - 1) p`` among the ``m`` sorted
 non-null values (Hyndman and Fan's type 7).
 """
 
@@ -20,6 +20,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _value_range(v: Column) -> Column:
+    """Number of the narrow range that ``v`` lies in, ascending with ``v``: 4096 between a number and its double.
+
+    Log2 of doubles lies within 1100 of 0, so there are at most 18 million ranges whatever the data.
+    """
+    steps = F.floor((F.log2(F.abs(v)) + 1100) * 4096)
+    return F.when(F.isnan(v), F.lit(2**63 - 1)).when(v > 0, steps).when(v < 0, -steps).when(v == 0, F.lit(0)).cast("long")
+
+
 def exact_quantiles(
     df: DataFrame,
     col: str,
@@ -40,13 +49,30 @@ def exact_quantiles(
         (df if all_groups else df.where(F.col(col).isNotNull()))
         .groupBy(*by, F.col(col).cast("double").alias("_q_v"))
         .agg(F.count(col).alias("_q_n"))
+        .withColumn("_q_range", _value_range(F.col("_q_v")))
     )
-    w_cum = Window.partitionBy(*by).orderBy("_q_v").rowsBetween(Window.unboundedPreceding, 0)
+    w_cum = Window.partitionBy(*by).orderBy("_q_range").rowsBetween(Window.unboundedPreceding, 0)
     w_all = Window.partitionBy(*by)
+    ranges = (
+        counts.groupBy(*by, "_q_range")
+        .agg(F.sum("_q_n").alias("_q_n"), F.max("_q_v").alias("_q_max"), F.min("_q_v").alias("_q_min"))
+        .withColumns({"_q_to": F.sum("_q_n").over(w_cum), "_q_m": F.sum("_q_n").over(w_all)})
+        .withColumns({"_q_max": F.max("_q_max").over(w_all), "_q_min": F.min("_q_min").over(w_all)})
+        .withColumn("_q_from", F.col("_q_to") - F.col("_q_n"))
+    )
+    wanted = F.col("_q_m") == 0
+    for p in probs.values():
+        h = F.lit(1.0) + (F.col("_q_m") - 1) * F.lit(float(p))
+        for rank in (F.floor(h), F.ceil(h)):
+            wanted |= (F.col("_q_from") < rank) & (rank <= F.col("_q_to"))
+    keys = [*by, "_q_range"]
+    found = ranges.where(wanted).select(*[F.col(k).alias(f"_q_of_{k}") for k in keys], "_q_from", "_q_m", "_q_max", "_q_min")
+    same = [F.col(k).eqNullSafe(F.col(f"_q_of_{k}")) for k in keys]
+    w_range = Window.partitionBy(*keys).orderBy("_q_v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = (
-        counts.withColumn("_q_hi", F.sum("_q_n").over(w_cum))
+        counts.join(found, same)
+        .withColumn("_q_hi", F.col("_q_from") + F.sum("_q_n").over(w_range))
         .withColumn("_q_lo", F.col("_q_hi") - F.col("_q_n") + 1)
-        .withColumn("_q_m", F.sum("_q_n").over(w_all))
     )
     aggs = []
     for name, p in probs.items():
@@ -56,7 +82,7 @@ def exact_quantiles(
             aggs.append(F.max(F.when(hit, F.col("_q_v"))).alias(f"_q_{name}_{side}"))
         aggs.append(F.max(h - F.floor(h)).alias(f"_q_{name}_frac"))
     aggs.append(F.max("_q_m").alias("_q_m"))
-    aggs += [F.max("_q_v").alias("_q_max"), F.min("_q_v").alias("_q_min")]
+    aggs += [F.max("_q_max").alias("_q_max"), F.min("_q_min").alias("_q_min")]
     grouped = ranked.groupBy(*by).agg(*aggs)
     outs = [F.col(b) for b in by]
     for name in probs:

@@ -87,6 +87,19 @@ def test_exact_quantiles_match_linear_interpolation(spark):
     assert len(empty) == 1 and empty[0]["median"] is None
 
 
+def test_exact_quantiles_of_distinct_values_sort_only_the_ranges_they_need(spark):
+    rng = np.random.default_rng(6)
+    values = [*rng.normal(0, 3, 4000).tolist(), 0.0, 1e-310, -1e300]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    probs = {"low": 0.0, "q1": 0.25, "median": 0.5, "p99": 0.99, "high": 1.0}
+    result = exact_quantiles(df, "v", probs, count_as="n", extremes=True)
+    got = result.collect()[0]
+    for name, p in probs.items():
+        assert got[name] == pytest.approx(float(np.percentile(values, p * 100))), name
+    assert (got["n"], got["min"], got["max"]) == (len(values), min(values), max(values))
+    assert "windowspecdefinition(_q_v" not in result._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_calendar_years_match_anniversary_rule(spark):
     rng = random.Random(1)
 
