@@ -323,6 +323,15 @@ def time_to_treatment_summary(spark, root):
     return A.time_to_treatment_summary(_cohort(spark, root))
 
 
+def followup_median_limits(spark, root):
+    """The medians of the follow-up report with 95% confidence limits."""
+    out = new_output_dir(spark, "followup_median_limits")
+    with working_dir(spark, "followup_median_limits") as work:
+        c = _cohort(spark, root).persist(work, FOLLOWUP_TABLES)
+        values = _persisted(spark, A.followup_values(c), f"{work}/values")
+        return _persisted(spark, A.followup_median_limits(c, values), f"{out}/table")
+
+
 def first_treatment_table(spark, root):
     """G1 subjects per first-line treatment."""
     return A.first_treatment_table(_cohort(spark, root))

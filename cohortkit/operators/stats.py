@@ -110,6 +110,46 @@ def median_range(
     return exact_quantiles(df, col, {"median": 0.5}, by, count_as=count_as, extremes=True, all_groups=all_groups)
 
 
+def median_limits(df: DataFrame, key: str, col: str, by: Sequence[str], subjects: Column, z: float = 1.959964) -> DataFrame:
+    """``lower`` and ``upper`` confidence limits of the median of ``col`` in each group of ``by``.
+
+    The limits are the quantiles that the medians of resampled subjects have, worked out instead of
+    drawn. A resample takes as many of the ``subjects`` as there are, with replacement, each with all
+    its values. Its median is at most ``v`` when more of its values lie up to ``v`` than above. The sum
+    of these surpluses is nearly normal; its mean, variance and skewness follow from running totals
+    over the distinct values. ``z`` is the normal quantile of the limits, by default for 95%.
+
+    Every subject may have many values or none. Null values don't count, and groups without values
+    have no row. A window holds the distinct values of a group, such as lengths of time in days.
+    """
+    of_subject = Window.partitionBy(*by, key)
+    rows = df.where(F.col(col).isNotNull()).select(
+        *by,
+        F.col(col).cast("double").alias("_v"),
+        F.row_number().over(of_subject.orderBy(col)).cast("double").alias("_r"),
+        F.count(F.lit(1)).over(of_subject).cast("double").alias("_n"),
+    )
+    # A subject's surplus starts at minus its number of values and rises by 2 at each of them.
+    after, before = 2 * F.col("_r") - F.col("_n"), 2 * F.col("_r") - F.col("_n") - 2
+    steps = rows.groupBy(*by, "_v").agg(
+        *[F.sum(after**k - before**k).alias(f"_step{k}") for k in (1, 2, 3)],
+        *[F.sum((-1) ** k * F.col("_n") ** (k - 1)).alias(f"_start{k}") for k in (1, 2, 3)],
+    )
+    group = Window.partitionBy(*by)
+    upto = group.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    total = [F.sum(f"_start{k}").over(group) + F.sum(f"_step{k}").over(upto) for k in (1, 2, 3)]
+    sums = steps.select(*by, "_v", *[t.alias(f"_s{k}") for k, t in enumerate(total, 1)], subjects.cast("double").alias("_all"))
+    s1, s2, s3, n = (F.col(c) for c in ("_s1", "_s2", "_s3", "_all"))
+    spread = F.sqrt(F.greatest(s2 - s1 * s1 / n, F.lit(0.0)))
+    skew = F.when(spread > 0, (s3 - 3 * s1 * s2 / n + 2 * s1 * s1 * s1 / (n * n)) / (spread * spread) * (z * z - 1) / 6).otherwise(0.0)
+    return sums.groupBy(*by).agg(
+        *[
+            F.coalesce(F.min(F.when(s1 + side * z * spread + skew >= 0, F.col("_v"))), F.max("_v")).alias(name)
+            for name, side in (("lower", 1), ("upper", -1))
+        ]
+    )
+
+
 def with_share(counts: DataFrame, n: str, denominator: DataFrame, denominator_col: str, out: str = "pct") -> DataFrame:
     """Add ``out = n / denominator * 100`` where ``denominator`` is a one-row table.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions import is_in, years_between
 from cohortkit.operators.events import strict_min
-from cohortkit.operators.stats import QUARTILES, exact_quantiles, frequency, mean_sd, median_range, prevalence, with_share
+from cohortkit.operators.stats import QUARTILES, exact_quantiles, frequency, mean_sd, median_limits, median_range, prevalence, with_share
 from cohortkit.plans import study as S
 from cohortkit.plans.cohort import Cohort, _all_null
 from cohortkit.plans.tables import first_line_treatment, grade_transitions, subject_features
@@ -108,16 +108,22 @@ def followup_length(c: Cohort) -> DataFrame:
     )
 
 
+def _biopsy_counts(c: Cohort) -> DataFrame:
+    return c.g1_trimmed.where(~_all_null(S.BIOPSY_FIELDS)).groupBy(S.KEY).agg(F.count(F.lit(1)).alias("n"))
+
+
 def biopsy_count_summary(c: Cohort) -> DataFrame:
-    per = c.g1_trimmed.where(~_all_null(S.BIOPSY_FIELDS)).groupBy(S.KEY).agg(F.count(F.lit(1)).alias("n"))
-    return median_range(per, "n").select("median", F.col("max").cast("int"), F.col("min").cast("int"))
+    return median_range(_biopsy_counts(c), "n").select("median", F.col("max").cast("int"), F.col("min").cast("int"))
 
 
-def biopsy_interval_summary(c: Cohort) -> DataFrame:
+def _g1_gaps(c: Cohort) -> DataFrame:
     from cohortkit.plans.tables import biopsy_gaps
 
-    gaps = biopsy_gaps(c).where(F.col("cohort") == S.G1)
-    return exact_quantiles(gaps, "gap_years", QUARTILES)
+    return biopsy_gaps(c).where(F.col("cohort") == S.G1)
+
+
+def biopsy_interval_summary(c: Cohort) -> DataFrame:
+    return exact_quantiles(_g1_gaps(c), "gap_years", QUARTILES)
 
 
 def treatment_uptake(c: Cohort) -> DataFrame:
@@ -128,14 +134,17 @@ def _summary(per_subject: DataFrame, col: str) -> DataFrame:
     return median_range(per_subject, col, count_as="n_subjects").select("n_subjects", "median", "max", "min")
 
 
-def time_to_upgrade_summary(c: Cohort) -> DataFrame:
+def _upgrade_years(c: Cohort) -> DataFrame:
     upgraded = F.col("grade").isNotNull() & (F.col("grade") != 1)
     per = c.g1_trimmed.groupBy(S.KEY).agg(
         strict_min("biopsy_date").alias("start"),
         F.when(F.count(F.when(upgraded, F.col("biopsy_date"))) > 0, strict_min("biopsy_date", upgraded)).alias("upgrade"),
     )
-    years = per.select(years_between("start", "upgrade").alias("years")).where(~is_in("years", [0.0, None]))
-    return _summary(years, "years")
+    return per.select(S.KEY, years_between("start", "upgrade").alias("years")).where(~is_in("years", [0.0, None]))
+
+
+def time_to_upgrade_summary(c: Cohort) -> DataFrame:
+    return _summary(_upgrade_years(c), "years")
 
 
 def max_grade_table(c: Cohort) -> DataFrame:
@@ -154,18 +163,51 @@ def _g1_first_treatment(c: Cohort) -> DataFrame:
     return _g1(c, c.treatments).groupBy(S.KEY).agg(strict_min("trt_date").alias("first_trt"))
 
 
-def treatment_wait_summary(c: Cohort) -> DataFrame:
+def _treatment_waits(c: Cohort) -> DataFrame:
     first = _g1_first_treatment(c).where(F.col("first_trt").isNotNull())
     bio = c.g1_trimmed.where(F.col("biopsy_date").isNotNull()).select(S.KEY, "biopsy_date")
     before = F.when(F.col("biopsy_date") < F.col("first_trt"), F.col("biopsy_date"))
     per = first.join(bio, S.KEY, "left").groupBy(S.KEY, "first_trt").agg(F.max(before).alias("last_biopsy"))
-    return _summary(per.select(years_between("last_biopsy", "first_trt").alias("wait")), "wait")
+    return per.select(S.KEY, years_between("last_biopsy", "first_trt").alias("wait"))
 
 
-def time_to_treatment_summary(c: Cohort) -> DataFrame:
+def treatment_wait_summary(c: Cohort) -> DataFrame:
+    return _summary(_treatment_waits(c), "wait")
+
+
+def _treatment_years(c: Cohort) -> DataFrame:
     first_bio = c.g1_trimmed.groupBy(S.KEY).agg(strict_min("biopsy_date").alias("first_biopsy"))
     per = _g1_first_treatment(c).join(first_bio, S.KEY, "inner")
-    return _summary(per.select(years_between("first_biopsy", "first_trt").alias("years")), "years")
+    return per.select(S.KEY, years_between("first_biopsy", "first_trt").alias("years"))
+
+
+def time_to_treatment_summary(c: Cohort) -> DataFrame:
+    return _summary(_treatment_years(c), "years")
+
+
+def followup_values(c: Cohort) -> DataFrame:
+    """The values of G1 subjects behind each median of the follow-up report: ``section``, id and ``value``.
+
+    Every section has a row without a subject and value, so that none is missing from what is made of it."""
+    parts = {
+        "followup_length": (_g1(c, c.subjects), "fu_years"),
+        "biopsy_count": (_biopsy_counts(c), "n"),
+        "biopsy_interval": (_g1_gaps(c), "gap_years"),
+        "time_to_upgrade": (_upgrade_years(c), "years"),
+        "treatment_wait": (_treatment_waits(c), "wait"),
+        "time_to_treatment": (_treatment_years(c), "years"),
+    }
+    stacked = c.g1_count.select(F.explode(F.array(*map(F.lit, parts))).alias("section"), F.lit(None).cast("long").alias(S.KEY), F.lit(None).cast("double").alias("value"))
+    for section, (rows, col) in parts.items():
+        stacked = stacked.union(rows.select(F.lit(section), S.KEY, F.col(col).cast("double")))
+    return stacked
+
+
+def followup_median_limits(c: Cohort, values: DataFrame) -> DataFrame:
+    """The medians of ``followup_values`` with the 95% limits that resampling subjects gives them."""
+    medians = exact_quantiles(values, "value", {"median": 0.5}, ["section"], count_as="n_values", all_groups=True)
+    limits = median_limits(values, S.KEY, "value", ["section"], c.g1_count.scalar())
+    return medians.join(limits, "section", "left").select("section", "n_values", "median", "lower", "upper")
 
 
 def first_treatment_table(c: Cohort) -> DataFrame:

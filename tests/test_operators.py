@@ -13,7 +13,7 @@ from cohortkit.functions import band, is_in, number_text, ratio, recode, years_b
 from cohortkit.functions.text import clean_token
 from cohortkit.operators import clean, nested
 from cohortkit.operators.ordered import fill_down, sequence_events, with_row_number
-from cohortkit.operators.stats import exact_quantiles, frequency
+from cohortkit.operators.stats import exact_quantiles, frequency, median_limits
 from cohortkit.operators.survival import kaplan_meier, median_time, risk_table
 
 
@@ -100,6 +100,21 @@ def test_exact_quantiles_of_distinct_values_sort_only_the_ranges_they_need(spark
     assert "windowspecdefinition(_q_v" not in result._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_median_limits_match_plain_resampling(spark):
+    """Made-up subjects with none, one or many values; groups of a few and of many subjects."""
+    rng = np.random.default_rng(8)
+    sizes = {"one each": [1] * 150, "many": rng.integers(0, 9, 150).tolist(), "few have one": [1] * 40 + [0] * 110, "single": [1] + [0] * 149}
+    values = {g: [rng.gamma(2, 300, n).round() + 50 * (i % 7) for i, n in enumerate(ns)] for g, ns in sizes.items()}
+    rows = [(g, i, float(v)) for g, subjects in values.items() for i, vs in enumerate(subjects) for v in [*vs, np.nan]]
+    df = spark.createDataFrame(rows, "g string, id long, v double").withColumn("v", F.nanvl("v", F.lit(None)))
+    got = {r["g"]: r for r in median_limits(df, "id", "v", ["g"], F.lit(150)).collect()}
+    for g, subjects in values.items():
+        draws = (np.concatenate([subjects[i] for i in rng.integers(0, 150, 150)]) for _ in range(4000))
+        medians = [np.median(d) for d in draws if len(d)]
+        low, high = np.quantile(medians, [0.015, 0.035]), np.quantile(medians, [0.965, 0.985])
+        assert low[0] <= got[g]["lower"] <= low[1] and high[0] <= got[g]["upper"] <= high[1], (g, got[g], low, high)
+
+
 def test_calendar_years_match_anniversary_rule(spark):
     rng = random.Random(1)
 
