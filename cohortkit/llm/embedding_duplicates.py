@@ -114,7 +114,7 @@ def _compare_tiles(axes: dict[int, np.ndarray], threshold: float, leading: int):
 
 
 def embedding_duplicate_groups(
-    vectors: DataFrame, threshold: float = 0.9, leading: int = 16, block: int = 2048
+    vectors: DataFrame, threshold: float = 0.9, leading: int = 16, block_numbers: int = 1 << 19
 ) -> DataFrame:
     """The links and the group of each vector of ``vectors`` (columns ``vec_id`` and ``embedding``).
 
@@ -124,6 +124,9 @@ def embedding_duplicate_groups(
     null, empty or zero, or hold a null or non-finite number, are linked with nothing, and so are
     those of different lengths. Equal vectors are compared as one and counted singly. Other columns
     are ignored, and an empty table gives an empty result.
+
+    Vectors meet in blocks of about ``block_numbers`` numbers, 4 MB in double precision, and each
+    is sent once per block.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     valid = finite & F.exists("embedding", lambda x: x != 0)
@@ -135,7 +138,7 @@ def embedding_duplicate_groups(
         .withColumn("dims", F.size("vector"))
     )
     axes = principal_axes(distinct)
-    blocks = {n: -(-rows // block) for n, rows in distinct.groupBy("dims").count().collect()}
+    blocks = {n: -(-rows * n // block_numbers) for n, rows in distinct.groupBy("dims").count().collect()}
     n_blocks = F.lit(1)
     for dims, n in blocks.items():
         n_blocks = F.when(F.col("dims") == dims, n).otherwise(n_blocks)

@@ -7,7 +7,8 @@
    common pairs are left out of the join without losing a link.
 3. Within a posting list the agreeing coordinates are counted. A class that has joined a group is
    skipped from then on, so a list of a thousand copies costs steps and rows in proportion to its
-   length, not to its pairs. Long lists are split into bounded tiles.
+   length, not to its pairs. Long lists are cut into bounded tiles, and blocks that already hang
+   together don't meet again.
 4. What hangs together so far is confirmed on the full shingle sets, again tile by tile, and the
    confirmed links give the final groups.
 
@@ -17,7 +18,7 @@ probability of 3 in 100,000.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -145,15 +146,50 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return in_small_batches(docs).select(key.alias("key"), text_id.alias("text_id"), F.col("text").cast("string").alias("text"))
 
 
-def _tiles(size: Column, item: Column, most: int) -> Column:
-    """The tiles that an item of a group of ``size`` belongs to, so that any two items share one."""
-    blocks = F.ceil(size / most).cast("int")
-    own = F.pmod(F.xxhash64(item), blocks).cast("int")
-    return F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.least(own, other) * blocks + F.greatest(own, other))
+def grouped_by_lists(items: DataFrame, most: int, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``node`` and ``component`` of the items that ``compare`` links within their lists.
 
+    ``items`` has ``node``, ``list`` and ``n``, the length of the list. ``compare`` takes ``node``
+    and ``tile`` and returns links ``a``, ``b`` that join whatever hangs together in a tile.
 
-def _by_tile(rows: DataFrame, group: list[str]) -> DataFrame:
-    return rows.withColumn("tile", F.xxhash64(*group)).drop(*group).repartition("tile").sortWithinPartitions("tile")
+    A list longer than ``most`` is first cut into blocks in two random ways. Each block joins its
+    own members, and the two cuts join the blocks, so a family of near copies becomes one group for
+    two rows a member. Only what is outside the largest group of its list then still has to meet
+    the rest of the list, block by block. Every two items of a list meet or are in one group
+    already, so no group is lost.
+    """
+    long = F.col("n") > most
+    own = F.pmod(F.xxhash64("node", "cut"), F.ceil(F.col("n") / most))
+    cuts = items.withColumn("cut", F.explode(F.sequence(F.lit(0), F.when(long, 1).otherwise(0))))
+    groups = connected_components(compare(cuts.select("node", F.xxhash64("list", "cut", own).alias("tile"))))
+
+    known = items.where(long).join(groups, "node", "left").select("node", "list", F.coalesce("component", "node").alias("component"))
+    sizes = known.groupBy("list", "component").agg(F.count("*").alias("n"))
+    split = checkpointed(
+        sizes.groupBy("list").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
+    )
+    if split.isEmpty():
+        return groups
+    rest = (
+        known.join(split, "list")
+        .withColumn("in_main", F.col("component") == F.col("main.component"))
+        .withColumn("mains", F.ceil(F.col("main.n") / most).cast("int"))
+        .withColumn("others", F.ceil((F.col("n") - F.col("main.n")) / most).cast("int"))
+        .withColumn("own", F.pmod(F.xxhash64("node"), F.when(F.col("in_main"), F.col("mains")).otherwise(F.col("others"))).cast("int"))
+    )
+    main, other = F.sequence(F.lit(0), F.col("mains") - 1), F.sequence(F.lit(0), F.col("others") - 1)
+    with_others = F.transform(other, lambda x: F.xxhash64("list", F.lit("main"), "own", x))
+    with_main = F.transform(main, lambda x: F.xxhash64("list", F.lit("main"), x, "own"))
+    among_others = F.transform(
+        F.filter(other, lambda x: x != F.col("own")), lambda x: F.xxhash64("list", F.lit("others"), F.least("own", x), F.greatest("own", x))
+    )
+    tiles = F.when(F.col("in_main"), with_others).otherwise(F.concat(with_main, among_others))
+    links = compare(rest.select("node", F.explode(tiles).alias("tile")))
+    return connected_components(links.union(groups.select("node", "component")))
+
+
+def _by_tile(rows: DataFrame) -> DataFrame:
+    return rows.repartition("tile").sortWithinPartitions("tile")
 
 
 def _joined(n: int, like) -> Iterator[tuple[int, int]]:
@@ -266,26 +302,32 @@ def _groups(docs: DataFrame, width: int = 5, percent: int = 80, agree: int = 16,
     )
     common = checkpointed(posted.groupBy("token").agg(F.count("*").alias("n")).where("n > 1"))
     rarest = F.slice(F.array_sort("tokens"), 1, F.size("tokens") - agree + 1)
-    prefixes = (
+    prefixes = checkpointed(
         posted.join(common, "token")
         .groupBy("node")
         .agg(F.collect_list(F.struct("n", "token")).alias("tokens"))
         .where(F.size("tokens") >= agree)
-        .join(nodes.select("node", "signature"), "node")
-        .select("node", "signature", F.explode(rarest).alias("t"))
-        .select("node", "signature", "t.token", F.explode(_tiles(F.col("t.n"), F.col("node"), list_tile)).alias("part"))
+        .select("node", F.explode(rarest).alias("t"))
+        .select("node", F.col("t.token").alias("list"), "t.n")
     )
-    alike = connected_components(_by_tile(prefixes, ["token", "part"]).mapInArrow(_count_collisions(agree), "a long, b long"))
 
-    sizes = alike.groupBy("component").count()
+    def counted(tiles: DataFrame) -> DataFrame:
+        signatures = nodes.select("node", "signature")
+        return _by_tile(tiles.join(signatures, "node")).mapInArrow(_count_collisions(agree), "a long, b long")
+
+    alike = grouped_by_lists(prefixes, list_tile, counted)
+
+    sizes = alike.groupBy("component").agg(F.count("*").alias("n"))
     members = checkpointed(
-        alike.join(sizes, "component").join(nodes.select("node", "key"), "node").select("node", "key", "component", "count")
-    )
-    sets = _keyed(docs).join(members.select("key"), "key", "left_semi").mapInArrow(_full_sets(width), "node long, shingles binary")
-    tiles = sets.join(members.drop("key"), "node").select(
-        "node", "shingles", "component", F.explode(_tiles(F.col("count"), F.col("node"), set_tile)).alias("part")
+        alike.join(sizes, "component").join(nodes.select("node", "key"), "node").select("node", "key", F.col("component").alias("list"), "n")
     )
-    links = connected_components(_by_tile(tiles, ["component", "part"]).mapInArrow(_confirm(percent), "a long, b long"))
+
+    def confirmed(tiles: DataFrame) -> DataFrame:
+        wanted = members.select("node", "key").join(tiles, "node", "left_semi")
+        sets = _keyed(docs).join(wanted, "key", "left_semi").mapInArrow(_full_sets(width), "node long, shingles binary")
+        return _by_tile(sets.join(tiles, "node")).mapInArrow(_confirm(percent), "a long, b long")
+
+    links = grouped_by_lists(members, set_tile, confirmed)
 
     firsts = links.join(nodes.select("node", "key"), "node").groupBy("component").agg(F.min("key").alias("component_id"))
     linked = links.join(firsts, "component").select("node", "component_id")
