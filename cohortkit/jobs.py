@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.plans import analysis as A
 from cohortkit.plans import exports as X
+from cohortkit.plans import identity as I
 from cohortkit.plans import markers as M
 from cohortkit.plans import reports as R
 from cohortkit.plans import survival as V
@@ -544,6 +545,17 @@ def export_nested_json(spark, root):
     return X.export_nested_json(view)
 
 
+def export_reidentification_risk(spark, root):
+    """How few fields of the subject file single out each subject, to judge it before it is shared."""
+    key, *fields = X.VIEW_SUBJECT
+    return I.reidentification_risk(X.subject_file(_cohort(spark, root)), key, fields)
+
+
+def shared_histories(spark, root):
+    """Blocks of the sheet that describe the same person, found by the biopsies they share."""
+    return I.shared_histories(_cohort(spark, root))
+
+
 def input_file_manifest(spark, root):
     """Path, size and MD5 of every file of the stored sheet."""
     return file_manifest(spark, f"{root.rstrip('/')}/sheet_rows.parquet")
