@@ -1,4 +1,4 @@
-"""Connected components of a large graph, and groups of rows streamed through Python tasks."""
+"""Groups of rows streamed through Python tasks."""
 
 from __future__ import annotations
 
@@ -6,44 +6,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from cohortkit.session import checkpointed
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (its smallest reachable node) for each node of ``edges``.
-
-    ``edges`` has two long columns, ``a`` and ``b``. Alternates the two star operations of
-    Kiveris et al. (Connected Components in MapReduce and Beyond): every node hands its larger,
-    then its smaller, neighbours to the smallest node it knows, until nothing changes. Rows stay
-    as many as edges, and each round is stored, so a lost executor costs one round at most.
-    """
-    edges = checkpointed(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    seen = None
-    while True:
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _star(both, F.col("b") > F.col("a"))
-        edges = checkpointed(_star(large, F.lit(True)))
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
-
-
-def _star(edges: DataFrame, moved) -> DataFrame:
-    """Links the neighbours ``b`` of each ``a`` that are ``moved``, and ``a``, to the smallest of them all."""
-    smallest = checkpointed(edges.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")))
-    handed = edges.where(moved).join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return (
-        handed.union(smallest.select("a", F.col("m").alias("b")))
-        .where("a <> b")
-        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .distinct()
-    )
-
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Tables of whole groups from batches sorted by ``key``, with the bounds of the groups.

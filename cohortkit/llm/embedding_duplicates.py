@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.components import connected_components, linked_groups, whole_groups
+from cohortkit.llm.components import linked_groups, whole_groups
+from cohortkit.operators.components import connected_components
 from cohortkit.session import checkpointed
 
 

@@ -26,7 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.llm.batches import in_small_batches
-from cohortkit.llm.components import connected_components, whole_groups
+from cohortkit.llm.components import whole_groups
+from cohortkit.operators.components import connected_components
 from cohortkit.session import checkpointed
 
 COORDINATES = 32

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from cohortkit.llm import embedding_duplicates, exact_duplicates, language_profiles, mixing, near_duplicates, packing
 from cohortkit.llm import page_text, token_counts, toxicity, transcripts
-from cohortkit.llm.components import connected_components
 from cohortkit.llm.page_examples import labelled_pages
+from cohortkit.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, source string, digest string, size int, keep_id int, node string"
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
