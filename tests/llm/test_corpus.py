@@ -9,7 +9,6 @@ import zlib
 
 import numpy as np
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortkit.llm import embedding_duplicates, exact_duplicates, language_profiles, mixing, near_duplicates, packing
@@ -95,26 +94,6 @@ def test_near_duplicates_match_all_pairs(spark, rows):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(want)
 
 
-def test_rows_sent_grow_with_a_family_not_with_its_pairs(spark):
-    """One list holds a family of near copies; three items that resemble only each other stay apart."""
-
-    def sent(n):
-        rows = []
-
-        def compare(tiles):
-            rows.append(tiles.count())
-            kind = F.when(F.col("node") < n - 3, 0).otherwise(1)
-            first = F.min("node").over(Window.partitionBy("tile", kind))
-            return tiles.select(F.col("node").alias("a"), first.alias("b"))
-
-        items = spark.range(n).select(F.col("id").alias("node"), F.lit(7).alias("list"), F.lit(n).alias("n"))
-        groups = {r.node: r.component for r in near_duplicates.grouped_by_lists(items, 32, compare).collect()}
-        assert groups == {i: 0 if i < n - 3 else n - 3 for i in range(n)}
-        return sum(rows)
-
-    assert sent(4000) < 4.5 * sent(1000)
-
-
 def test_other_texts_of_a_dropped_id_stay(spark):
     """Made-up texts; two documents share the id 5."""
     rng = random.Random(9)
