@@ -27,7 +27,11 @@ from cohortkit.operators.clean import any_below, mask_invalid
 from cohortkit.operators.events import enrich
 from cohortkit.operators.ordered import DEFAULT_CHUNK_ROWS, DEFAULT_HOT_ROWS, fill_down, hot_keys, sequence_events
 from cohortkit.plans import study as S
-from cohortkit.sources.sheet import SheetColumn, load_dictionary, type_cell, type_sheet
+from cohortkit.sources.sheet import SheetColumn, load_dictionary, type_sheet
+from cohortkit.sources.sinks import stored_by_key
+
+#: Sheet rows in one bucket of a persisted cohort.
+BUCKET_ROWS = 1 << 19
 
 
 def _any_not_null(cols) -> Column:
@@ -79,33 +83,29 @@ class Cohort:
         """Cohort built from already owned clean rows (the ``owned`` table of another cohort,
         for example read back from storage)."""
         out = cls(spark, owned.drop("owner"), dictionary, kin, **options)
-        out.__dict__["owned"] = owned
-        out.__dict__["clean"] = owned.drop("owner")
+        out._take_owned(owned)
         return out
 
-    def persist(
-        self,
-        path: str,
-        tables: Sequence[str] = ("subjects", "family", "biopsies", "readings", "treatment_rows", "treatments", "labels"),
-    ) -> "Cohort":
-        """A cohort whose working ``tables`` are written below ``path`` and read back.
-
-        The owned clean rows are written once; the long and per-subject tables are then built
-        from that copy and written too. Jobs that read the same tables many times (reports,
-        snapshots, exports) scan these files instead of re-deriving them from the raw sheet,
-        and their lineage starts at the written tables, so a lost executor is recovered by
-        re-reading files rather than by replaying the whole derivation. ``path`` should be a
-        folder that every executor can reach, such as one below the checkpoint folder.
-        """
-        def store(target: "Cohort", name: str, df: DataFrame) -> None:
-            df.write.mode("overwrite").parquet(f"{path}/{name}")
-            target.__dict__[name] = self.spark.read.parquet(f"{path}/{name}")
+    def _take_owned(self, owned: DataFrame) -> None:
+        self.__dict__["owned"] = owned
+        self.__dict__["clean"] = owned.drop("owner")
+        # A header row owns itself: taken from ``owner``, its id keeps the way the rows are stored by it.
+        self.__dict__["header_rows"] = owned.where(F.col(S.KEY).isNotNull()).withColumn(S.KEY, F.col("owner")).drop("owner")
+
+    def persist(self, path: str, tables: Sequence[str] = ()) -> "Cohort":
+        """A cohort whose owned clean rows are written below ``path``, in buckets by owner, and read back.
 
+        Whatever is grouped, ordered or joined by subject is then worked out bucket by bucket,
+        without another shuffle. ``tables`` names further tables to write in the same buckets, for
+        jobs that read them many times. Lineage starts at the written tables, so a lost executor
+        is recovered by re-reading files rather than by replaying the whole derivation. ``path`` should
+        be a folder that every executor can reach, such as one below the checkpoint folder.
+        """
+        buckets = max(self.spark.sparkContext.defaultParallelism, -(-self.raw.count() // BUCKET_ROWS))
         out = Cohort(self.spark, self.raw, self.dictionary, self._kin, self.chunk_rows, self.hot_rows)
-        store(out, "owned", self.owned)
-        out.__dict__["clean"] = out.owned.drop("owner")
+        out._take_owned(stored_by_key(self.owned, f"{path}/owned", "owner", buckets))
         for name in tables:
-            store(out, name, getattr(out, name))
+            out.__dict__[name] = stored_by_key(getattr(out, name), f"{path}/{name}", S.KEY, buckets)
         return out
 
     # ---- sheet rows -------------------------------------------------------------------
@@ -138,15 +138,9 @@ class Cohort:
     def owned(self) -> DataFrame:
         """Clean rows with ``owner``: the id of the nearest row at or before it in its file.
 
-        Only the id is typed before the fill-down; the other cells are typed after its
-        shuffle, so that work is spread over the shuffle's partitions whatever the layout
-        of the stored files."""
-        key = type_cell(F.col(S.KEY), "integer", wide_integer=True)
-        filled = fill_down(
-            self.raw.withColumn("_key", key), "_key", S.ORDER, within=["export_file"], out="owner", chunk_rows=self.chunk_rows
-        ).drop("_key")
-        typed = type_sheet(filled, self.dictionary, wide_integers=(S.KEY,), units=S.FOLLOW_UP_UNIT, keep=("owner",))
-        return self._cleaned(typed)
+        Cells are typed before the fill-down, since typed rows take less than half the room of
+        the text cells, with their many ways to write a missing value, in its shuffle."""
+        return fill_down(self.clean, S.KEY, S.ORDER, within=["export_file"], out="owner", chunk_rows=self.chunk_rows)
 
     @cached_property
     def orphans(self) -> DataFrame:

@@ -6,6 +6,7 @@ nothing is gathered into one file on one machine.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,19 @@ def load_snapshot(spark: SparkSession, path: str, where: Mapping[str, str] | Non
     return df
 
 
+def stored_by_key(df: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """``df`` written to ``path`` in ``buckets`` by ``key`` and read back.
+
+    Groups, windows and joins by ``key`` need no shuffle on the returned frame, nor do joins of two
+    frames with equally many buckets."""
+    spark, name = df.sparkSession, f"by_key_{uuid.uuid4().hex}"
+    df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    stored = spark.table(name)
+    # The name only served to read the buckets back; the files stay.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def write_csv(df: DataFrame, path: str, null: str = "NA", mode: str = "overwrite") -> str:
     """Write a flat table as CSV part files with a header; nulls print as ``null``."""
     df.write.mode(mode).option("header", True).option("nullValue", null).option(

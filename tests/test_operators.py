@@ -15,6 +15,8 @@ from cohortkit.operators import clean, nested
 from cohortkit.operators.ordered import fill_down, sequence_events, with_row_number
 from cohortkit.operators.stats import exact_quantiles, frequency, median_limits
 from cohortkit.operators.survival import kaplan_meier, median_time, risk_table
+from cohortkit.session import new_output_dir
+from cohortkit.sources.sinks import stored_by_key
 
 
 def test_fill_down_matches_sequential_fill_across_chunks(spark):
@@ -270,3 +272,13 @@ def test_nested_fields_change_and_long_rows_widen(spark):
     long = nested.to_long(table, ["id"], ["p", "q"])
     assert long.count() == 4
     assert sorted(map(tuple, nested.to_wide(long, ["id"], "name", "value", ["p", "q"]).collect())) == [(1, "x", None), (2, None, "y")]
+
+
+def test_rows_stored_by_key_are_grouped_and_joined_without_a_shuffle(spark):
+    made = spark.range(1000).selectExpr("id % 37 AS k", "id AS v")
+    stored = stored_by_key(made, f"{new_output_dir(spark, 'stored-by-key')}/rows", "k", 4)
+    assert sorted(stored.collect()) == sorted(made.collect())
+    per_key = stored.groupBy("k").agg(F.sum("v").alias("total"))
+    joined = stored.hint("merge").join(per_key, "k")
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 1000
