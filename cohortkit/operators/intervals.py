@@ -2,9 +2,9 @@
 
 The nonparametric maximum-likelihood distribution (Turnbull 1976) can only put probability on spans
 from some left limit to the next right limit. Spark counts equal intervals once and then, per step,
-sums what they say about each span; the driver holds one probability per span. Steps alternate
-between expectation-maximisation and the iterative convex minorant (Wellner and Zhan 1997), which
-together need a few dozen steps where the former alone needs thousands.
+sums what they say about each span; the driver holds one probability per span. Few spans hold any
+in the end, so each step is a constrained Newton step (Wang 2008) over those that do and those that
+would gain most. It takes a few dozen steps however many spans and subjects there are.
 """
 
 from __future__ import annotations
@@ -34,75 +34,112 @@ def possible_spans(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
     return limits[at], limits[at + 1]
 
 
-def _rising(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The non-decreasing sequence nearest to ``values`` by weighted squares."""
-    blocks: list[list[float]] = []
-    for value, weight in zip(values, weights):
-        blocks.append([value, weight, 1])
-        while len(blocks) > 1 and blocks[-2][0] >= blocks[-1][0]:
-            v, w, n = blocks.pop()
-            u, x, m = blocks[-1]
-            blocks[-1] = [(u * x + v * w) / (x + w), x + w, m + n]
-    return np.repeat([b[0] for b in blocks], [b[2] for b in blocks])
+def _least_squares(gram: np.ndarray, aim: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """The ``x`` without negative values for which ``x gram x / 2 - aim x`` is least, from a first guess.
+
+    Active sets after Lawson and Hanson."""
+    gram = gram + np.diag(1e-12 * np.diag(gram))
+    free = x > 0
+    for _ in range(10 * len(aim)):
+        while free.any():
+            to = np.zeros(len(aim))
+            to[free] = np.linalg.solve(gram[np.ix_(free, free)], aim[free])
+            below = free & (to <= 0)
+            if not below.any():
+                x = to
+                break
+            part = (x[below] / np.maximum(x[below] - to[below], 1e-300)).min()
+            x = x + part * (to - x)
+            free &= x > 1e-15
+            x[~free] = 0
+        slope = np.where(free, -np.inf, aim - gram @ x)
+        if slope.max() <= 1e-10 * np.abs(aim).max():
+            break
+        free[slope.argmax()] = True
+    return x
 
 
 class _Likelihood:
-    """Sums over the intervals ``first``, ``last`` (spans) and ``n``, for given cumulative probabilities."""
+    """Sums over the intervals ``first``, ``last`` (spans) and ``n``, for given cumulative probabilities ``upto``."""
 
     def __init__(self, counts: DataFrame, spans: int):
         self.counts, self.spans = counts, spans
 
-    def __call__(self, upto: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """Log likelihood, then the sums of 1/P and 1/P^2 over intervals that begin at (row 0) or end before (row 1) each span."""
+    def __call__(self, upto: np.ndarray) -> tuple[float, np.ndarray]:
+        """Log likelihood, and for each span the sum of 1/P over the intervals that hold it."""
         size = self.spans + 1
 
         def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total, log = np.zeros((4, size)), 0.0
+            total, log = np.zeros(size), 0.0
             for batch in batches:
                 first, last, n = (batch.column(c).to_numpy() for c in ("first", "last", "n"))
                 mass = np.maximum(upto[last + 1] - upto[first], 1e-300)
                 log += float(n @ np.log(mass))
-                for i, at in enumerate((first, last + 1)):
-                    total[i] += np.bincount(at, n / mass, size)
-                    total[2 + i] += np.bincount(at, n / mass**2, size)
-            at = np.flatnonzero(total.any(axis=0))
-            columns = [pa.array(np.append(at, -1)), *(pa.array(np.append(row[at], log if i == 0 else 0.0)) for i, row in enumerate(total))]
-            yield pa.RecordBatch.from_arrays(columns, ["at", "a", "b", "c", "d"])
+                total += np.bincount(first, n / mass, size) - np.bincount(last + 1, n / mass, size)
+            at = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(at, -1)), pa.array(np.append(total[at], log))], ["at", "v"])
+
+        sums = dict(self.counts.mapInArrow(summed, "at long, v double").groupBy("at").agg(F.sum("v")).collect())
+        log, total = sums.pop(-1), np.zeros(size)
+        total[list(sums)] = list(sums.values())
+        return log, np.cumsum(total)[:-1]
+
+    def curvature(self, upto: np.ndarray, held: np.ndarray) -> np.ndarray:
+        """For each two spans of ``held``, the sum of 1/P^2 over the intervals that hold both."""
+        size = len(held)
 
-        parts = self.counts.mapInArrow(summed, "at long, a double, b double, c double, d double")
-        rows = np.array(parts.groupBy("at").agg(*[F.sum(c) for c in "abcd"]).collect(), float)
-        log, rows = rows[rows[:, 0] < 0, 1].sum(), rows[rows[:, 0] >= 0]
-        sums = np.zeros((4, size))
-        sums[:, rows[:, 0].astype(int)] = rows[:, 1:].T
-        return log, sums[:2], sums[2:]
+        def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(size * size)
+            for batch in batches:
+                first, last, n = (batch.column(c).to_numpy() for c in ("first", "last", "n"))
+                mass = np.maximum(upto[last + 1] - upto[first], 1e-150)
+                ends = np.searchsorted(held, first, "left") * size + np.searchsorted(held, last, "right") - 1
+                total += np.bincount(ends, n / mass**2, size * size)
+            at = np.flatnonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "v"])
+
+        sums = dict(self.counts.mapInArrow(summed, "at long, v double").groupBy("at").agg(F.sum("v")).collect())
+        total = np.zeros(size * size)
+        total[list(sums)] = list(sums.values())
+        # An interval from its first to its last held span counts for all pairs between the two.
+        above = np.cumsum(np.cumsum(total.reshape(size, size), axis=0)[:, ::-1], axis=1)[:, ::-1]
+        return np.triu(above) + np.triu(above, 1).T
 
 
 def _fitted(likelihood: _Likelihood, subjects: int, tolerance: float) -> np.ndarray:
     """The probability of each span; at the maximum, no span could gain more than ``tolerance``."""
-    mass = np.full(likelihood.spans, 1 / likelihood.spans)
+    # The fewest spans of which every interval holds one.
+    held = [-1]
+    for last, first in sorted(likelihood.counts.groupBy("last").agg(F.max("first")).collect()):
+        if first > held[-1]:
+            held.append(last)
+    mass = np.zeros(likelihood.spans)
+    mass[held[1:]] = 1 / len(held[1:])
+    upto = np.concatenate([[0], np.cumsum(mass)])
+    log, slope = likelihood(upto)
     for _ in range(MAX_STEPS):
-        upto = np.concatenate([[0], np.cumsum(mass)])
-        upto /= upto[-1]
-        log, (begin, end), (begin2, end2) = likelihood(upto)
-        gain = np.cumsum(begin - end)[:-1] / subjects
-        if gain.max() <= 1 + tolerance:
+        if slope.max() <= subjects * (1 + tolerance):
             break
-        # Convex minorant: a Newton step of the cumulative curve, each point by itself, made to rise again.
-        weight = np.maximum(begin2 + end2, 1e-12)[1:-1]
-        aim = np.clip(_rising(upto[1:-1] + (end - begin)[1:-1] / weight, weight), 0, 1)
-        change = np.concatenate([[0], aim, [1]]) - upto
+        # Besides the spans in use, the one between each two of them that would gain most.
+        bounds = np.unique(np.concatenate([[0], np.flatnonzero(mass > 0)]))
+        best = [a + int(slope[a:b].argmax()) for a, b in zip(bounds, np.append(bounds[1:], likelihood.spans))]
+        held = np.union1d(np.flatnonzero(mass > 0), [i for i in best if slope[i] > subjects])
+        # The added 1 holds the sum of all probabilities at 1.
+        aim = _least_squares(likelihood.curvature(upto, held) / subjects + 1, 2 * slope[held] / subjects + 1, mass[held])
+        change = -mass
+        change[held] += aim / aim.sum()
         part = 1.0
-        while part > 1e-3:
-            trial = likelihood(upto + part * change)
-            if trial[0] > log:
-                upto, begin, end = upto + part * change, *trial[1]
-                gain = np.cumsum(begin - end)[:-1] / subjects
+        while part > 1e-6:
+            trial = np.maximum(mass + part * change, 0)
+            along = np.concatenate([[0], np.cumsum(trial)])
+            reached = likelihood(along)
+            if reached[0] > log:
                 break
-            part /= 4
-        mass = np.diff(upto) * gain
-        # Expectation-maximisation cannot revive a span, so none is ever quite empty before the end.
-        mass = np.maximum(mass, 1e-9 / likelihood.spans)
-    return np.diff(upto)
+            part /= 2
+        else:
+            break
+        mass, upto, (log, slope) = trial, along, reached
+    return mass / mass.sum()
 
 
 def interval_survival(df: DataFrame, left: str = "left", right: str = "right", tolerance: float = 1e-3) -> DataFrame:

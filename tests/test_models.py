@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from cohortkit.operators import intervals
 from cohortkit.operators.growth import growth_lines
 from cohortkit.operators.hazards import proportional_hazards
 from cohortkit.operators.intervals import interval_survival
@@ -90,6 +91,17 @@ def test_interval_survival_cannot_be_improved(spark, seed):
     assert sum(m for *_, m in spans) == pytest.approx(1) and got[-1].survival == pytest.approx(0, abs=1e-9)
 
 
+def test_interval_survival_takes_few_steps_over_many_spans(spark, monkeypatch):
+    # Visits made up at random: 3000 subjects with limits on nearly as many days.
+    rng, steps = np.random.default_rng(5), []
+    left = rng.integers(0, 3000, 3000)
+    rows = [(float(a), float(a + w) if seen else None) for a, w, seen in zip(left, rng.integers(1, 700, 3000), rng.random(3000) < 0.4)]
+    call = intervals._Likelihood.__call__
+    monkeypatch.setattr(intervals._Likelihood, "__call__", lambda self, upto: steps.append(1) or call(self, upto))
+    assert interval_survival(spark.createDataFrame(rows, "left double, right double")).count() > 500
+    assert len(steps) <= 40
+
+
 def test_interval_survival_of_exact_times_is_the_product_limit(spark):
     times = [(1, 1), (2, 1), (2, 1), (3, 0), (4, 1), (6, 0), (7, 1)]
     rows = [(t - 1e-6, float(t)) if event else (float(t), None) for t, event in times]
