@@ -127,7 +127,8 @@ def relatives_with_degree(spark: SparkSession, root: str) -> DataFrame:
 
 def subject_features(spark: SparkSession, root: str) -> DataFrame:
     """Per-subject features from the untrimmed history."""
-    return T.subject_features(_cohort(spark, root))
+    with working_dir(spark, "subject_features") as work:
+        return _persisted(spark, T.subject_features(_cohort(spark, root).persist(work)), new_output_dir(spark, "subject_features"))
 
 
 def biopsy_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -372,7 +373,8 @@ def upgrade_free_survival(spark, root, snapshot: str | None = None):
     ``snapshot`` names one written before; without it the cohort is written first."""
     if snapshot is None:
         snapshot = f"{new_output_dir(spark, 'upgrade_free_survival')}/cohort"
-        save_snapshot(T.nested_cohort(_cohort(spark, root)), snapshot, partition_by=["cohort"])
+        with working_dir(spark, "upgrade_free_survival") as work:
+            save_snapshot(T.nested_cohort(_cohort(spark, root).persist(work)), snapshot, partition_by=["cohort"])
     g1 = load_snapshot(spark, snapshot, where={"cohort": "g1"})
     return V.upgrade_free_survival(time_to_event_from_snapshot(g1))
 
@@ -418,7 +420,8 @@ def upgrade_risk_model(spark, root):
 
 def upgrade_interval_survival(spark, root):
     """Upgrade-free survival with upgrades known to lie between two biopsies."""
-    return V.upgrade_interval_survival(_cohort(spark, root))
+    with working_dir(spark, "upgrade_interval_survival") as work:
+        return V.upgrade_interval_survival(_cohort(spark, root).persist(work))
 
 
 def grade_occupancy(spark, root):
@@ -474,17 +477,18 @@ def followup_publication_table(spark, root):
 
 def archived_baseline_report(spark, root):
     """Archived baseline tables of all subjects, unknown values left out, written as CSV."""
-    return _archived_job(spark, root, "archived_baseline_report", R.archived_baseline)
+    return _archived_job(spark, root, "archived_baseline_report", R.archived_baseline, ("subjects", "biopsies"))
 
 
 def archived_followup_report(spark, root):
     """Archived follow-up tables of all subjects on untrimmed histories, written as CSV."""
-    return _archived_job(spark, root, "archived_followup_report", R.archived_followup)
+    return _archived_job(spark, root, "archived_followup_report", R.archived_followup, ("subjects", "biopsies"))
 
 
-def _archived_job(spark, root, name, build):
+def _archived_job(spark, root, name, build, tables):
     out = new_output_dir(spark, name)
-    table = _persisted(spark, build(_cohort(spark, root)), f"{out}/table")
+    with working_dir(spark, name) as work:
+        table = _persisted(spark, build(_cohort(spark, root).persist(work, tables)), f"{out}/table")
     write_csv(table, f"{out}/csv")
     return table
 
@@ -494,7 +498,8 @@ def _archived_job(spark, root, name, build):
 
 def _view(spark, root, name) -> tuple[DataFrame, str]:
     out = new_output_dir(spark, name)
-    view = _persisted(spark, X.export_view(_cohort(spark, root)), f"{out}/view")
+    with working_dir(spark, name) as work:
+        view = _persisted(spark, X.export_view(_cohort(spark, root).persist(work)), f"{out}/view")
     return view, out
 
 
