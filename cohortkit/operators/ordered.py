@@ -6,6 +6,7 @@ the rows, runs in a single task. The operators here keep every window partition
 * ``fill_down`` and ``with_row_number`` cut the order into chunks of ``chunk_rows``
   consecutive positions, work inside each chunk with a partitioned window, and carry the
   result across chunks through a small per-chunk table (one row per chunk).
+* ``filled_in_runs`` fills down without a shuffle where a table is stored in order, and leaves the rest null.
 * ``sequence_events`` numbers events within a key, by one window when no key is hot. Keys with
   more than ``hot_rows`` rows (for example one subject exported many times) are numbered in
   buckets of (date, position chunk) plus per-bucket offsets, so no task holds more than one
@@ -14,8 +15,11 @@ the rows, runs in a single task. The operators here keep every window partition
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,6 +66,38 @@ def fill_down(
     return filled.withColumn(out, F.coalesce("_fd_local", "_fd_carry")).drop("_fd_chunk", "_fd_local", "_fd_carry")
 
 
+def _fill_batches(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    """Values carried down runs of consecutive positions; a run goes on into the next batch."""
+    group, last, carried = None, None, None
+    for value, order, within in batches:
+        if not len(order):
+            yield value
+            continue
+        position, rows = order.to_numpy(), np.arange(len(order))
+        follows = np.zeros(len(order), bool)
+        same = pc.fill_null(pc.equal(within[1:], within[:-1]), False).to_numpy(zero_copy_only=False)
+        follows[1:] = same & (position[1:] == position[:-1] + 1)
+        goes_on = last is not None and position[0] == last + 1 and within[0].as_py() == group
+        start = np.maximum.accumulate(np.where(follows, 0, rows))
+        known = np.maximum.accumulate(np.where(value.is_valid().to_numpy(zero_copy_only=False), rows, -1))
+        filled = value.take(pa.array(known, pa.int64(), mask=known < start))
+        if goes_on and carried is not None:
+            filled = pc.if_else(pa.array((start == 0) & (known < 0)), pa.scalar(carried, value.type), filled)
+        group, last, carried = within[-1].as_py(), position[-1], filled[-1].as_py()
+        yield filled
+
+
+def filled_in_runs(value: Column, order: str, within: str) -> Column:
+    """The last non-null whole number ``value`` at or before each row, if all rows since then are stored one after another.
+
+    Null where a row of the same ``within`` that lies between may be stored elsewhere: such rows need
+    ``fill_down``. As ``order`` is a unique whole-number position, no other row can lie between consecutive ones.
+    """
+    # What a row gets depends on the rows read before it, so no filter may move ahead of this.
+    fill = F.arrow_udf(_fill_batches, "bigint").asNondeterministic()
+    return fill(value, F.col(order), F.col(within))
+
+
 def with_row_number(
     df: DataFrame, order: str, out: str = "rec", chunk_rows: int = DEFAULT_CHUNK_ROWS
 ) -> DataFrame:

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from cohortkit.functions import band, normalize_text, ratio, recode
 from cohortkit.operators.clean import any_below, mask_invalid
 from cohortkit.operators.events import enrich
-from cohortkit.operators.ordered import DEFAULT_CHUNK_ROWS, DEFAULT_HOT_ROWS, fill_down, hot_keys, sequence_events
+from cohortkit.operators.ordered import DEFAULT_CHUNK_ROWS, DEFAULT_HOT_ROWS, fill_down, filled_in_runs, hot_keys, sequence_events
 from cohortkit.plans import study as S
-from cohortkit.sources.sheet import SheetColumn, load_dictionary, type_sheet
+from cohortkit.sources.sheet import SheetColumn, load_dictionary, type_cell, type_sheet
 from cohortkit.sources.sinks import stored_by_key
 
 #: Sheet rows in one bucket of a persisted cohort.
@@ -42,6 +42,11 @@ def _all_null(cols) -> Column:
     return ~_any_not_null(cols)
 
 
+def _row_set(rows: DataFrame) -> tuple:
+    """The number of rows and a checksum of their positions, whatever their order."""
+    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(S.ORDER).cast("decimal(38,0)"))).first())
+
+
 def kin_key(c: Column | str) -> Column:
     """Relatedness lookup key: lower case with spaces and underscores removed."""
     return normalize_text(F.col(c) if isinstance(c, str) else c, remove=(" ", "_"))
@@ -65,6 +70,8 @@ class Cohort:
         self._kin = kin
         self.chunk_rows = chunk_rows
         self.hot_rows = hot_rows
+        #: Buckets by owner that a persisted cohort is stored in.
+        self.buckets: int | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, root: str, **options) -> "Cohort":
@@ -101,9 +108,16 @@ class Cohort:
         is recovered by re-reading files rather than by replaying the whole derivation. ``path`` should
         be a folder that every executor can reach, such as one below the checkpoint folder.
         """
-        buckets = max(self.spark.sparkContext.defaultParallelism, -(-self.raw.count() // BUCKET_ROWS))
+        rows = _row_set(self.raw)
+        buckets = max(self.spark.sparkContext.defaultParallelism, -(-rows[0] // BUCKET_ROWS))
         out = Cohort(self.spark, self.raw, self.dictionary, self._kin, self.chunk_rows, self.hot_rows)
-        out._take_owned(stored_by_key(self.owned, f"{path}/owned", "owner", buckets))
+        out.buckets = buckets
+        given = "owned" in self.__dict__
+        owned = stored_by_key(self.owned if given else self._owned_as_read(), f"{path}/owned", "owner", buckets)
+        if not given and _row_set(owned) != rows:
+            # The sheet came in another order when it was read again, so rows are missing or there twice.
+            owned = stored_by_key(self.owned, f"{path}/filled", "owner", buckets)
+        out._take_owned(owned)
         for name in tables:
             out.__dict__[name] = stored_by_key(getattr(out, name), f"{path}/{name}", S.KEY, buckets)
         return out
@@ -118,7 +132,10 @@ class Cohort:
     def typed(self) -> DataFrame:
         """Sheet rows typed by the dictionary: trimmed, null tokens removed, unit stripped;
         negatives kept and text in its original case."""
-        return type_sheet(self.raw, self.dictionary, wide_integers=(S.KEY,), units=S.FOLLOW_UP_UNIT)
+        return self._typed(self.raw)
+
+    def _typed(self, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        return type_sheet(raw, self.dictionary, wide_integers=(S.KEY,), units=S.FOLLOW_UP_UNIT, keep=keep)
 
     @cached_property
     def negative_rows(self) -> DataFrame:
@@ -142,6 +159,20 @@ class Cohort:
         the text cells, with their many ways to write a missing value, in its shuffle."""
         return fill_down(self.clean, S.KEY, S.ORDER, within=["export_file"], out="owner", chunk_rows=self.chunk_rows)
 
+    def _owned_as_read(self) -> DataFrame:
+        """``owned`` without a shuffle of rows that are stored right below their header.
+
+        Only the others, such as those that another task reads than their header, are brought together
+        with the headers. The sheet is read once for each kind, so rows must come in the same order each time."""
+        header = type_cell(F.col(S.KEY), "integer", wide_integer=True)
+        marked = self.raw.withColumn("owner", filled_in_runs(header, S.ORDER, "export_file"))
+        below = self._cleaned(self._typed(marked.where("owner IS NOT NULL"), keep=["owner"]))
+        apart = self._cleaned(self._typed(marked.where("owner IS NULL"))).withColumn("_apart", F.lit(True))
+        headers = self.raw.select(S.ORDER, "export_file", header.alias(S.KEY)).where(F.col(S.KEY).isNotNull())
+        both = apart.unionByName(headers, allowMissingColumns=True)
+        filled = fill_down(both, S.KEY, S.ORDER, within=["export_file"], out="owner", chunk_rows=self.chunk_rows)
+        return below.unionByName(filled.where("_apart").drop("_apart"))
+
     @cached_property
     def orphans(self) -> DataFrame:
         """Rows before the first id of their file: they belong to no subject."""

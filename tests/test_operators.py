@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions import band, is_in, number_text, ratio, recode, years_between
 from cohortkit.functions.text import clean_token
 from cohortkit.operators import clean, nested
-from cohortkit.operators.ordered import fill_down, sequence_events, with_row_number
+from cohortkit.operators.ordered import fill_down, filled_in_runs, sequence_events, with_row_number
 from cohortkit.operators.stats import exact_quantiles, frequency, median_limits
 from cohortkit.operators.survival import kaplan_meier, median_time, risk_table
 from cohortkit.session import new_output_dir
@@ -38,6 +38,30 @@ def test_fill_down_matches_sequential_fill_across_chunks(spark):
             assert got[pos] == last.get(f), (chunk, pos)
 
 
+def test_rows_stored_in_order_are_filled_as_they_are_read(spark):
+    rng = random.Random(4)
+    rows, true, below, last, n = [], {}, {}, {}, 0
+    for f in ("a", "b", None, "c"):
+        for i in range(60):
+            v = rng.randint(1, 9) if rng.random() < 0.2 else None
+            step = rng.choice([1, 1, 1, 1, 1, 2])
+            last[f] = v or last.get(f)
+            below[n + step] = v or (below.get(n) if step == 1 and i else None)
+            n += step
+            true[n] = last[f]
+            rows.append((n, f, v))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        stored = spark.createDataFrame(rows, "pos long, f string, v long").coalesce(1)
+        for df in (stored, stored.repartition(3)):
+            got = {r["pos"]: r["w"] for r in df.select("pos", filled_in_runs(F.col("v"), "pos", "f").alias("w")).collect()}
+            assert len(got) == len(rows) and all(w in (None, true[pos]) for pos, w in got.items())
+            if df is stored:
+                assert {pos: w for pos, f, _ in rows if f and (w := got[pos])} == {pos: w for pos, f, _ in rows if f and (w := below[pos])}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_row_number_is_dense_for_any_chunk_size(spark):
     positions = sorted(random.Random(3).sample(range(10_000), 300))
     df = spark.createDataFrame([(p,) for p in positions], "pos long")
