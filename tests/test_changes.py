@@ -10,6 +10,7 @@ import pytest
 from cohortkit.operators.suggest import suggest_entries
 from cohortkit.session import new_output_dir
 from cohortkit.sources.changes import BUCKET, changed_buckets, save_bucketed, snapshot_changes
+from cohortkit.sources.sinks import stored_by_key
 
 ROW = "id long, site string, visits array<struct<day:int,grade:int>>, note string"
 
@@ -49,6 +50,15 @@ def test_equal_buckets_are_not_read(spark):
         changed_buckets(spark, before, _saved(spark, rows, "other", buckets=8))
 
 
+def test_stored_buckets_are_written_as_they_are(spark):
+    rows = [(i, "s1", [(i, 1)], "x") for i in range(200)]
+    out = new_output_dir(spark, "changes")
+    stored = stored_by_key(spark.createDataFrame(rows, ROW), f"{out}/stored", "id", 8)
+    after = save_bucketed(stored, f"{out}/after", "id", 8, gathered=True)
+    assert sorted(len(list(folder.glob("*.parquet"))) for folder in Path(f"{after}/rows").glob("*=*")) == [1] * 8
+    assert changed_buckets(spark, _saved(spark, rows, "before", 8), after) == []
+
+
 def _edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
