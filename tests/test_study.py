@@ -19,6 +19,7 @@ from cohortkit.plans import reports as R
 from cohortkit.plans import survival as V
 from cohortkit.plans import tables as T
 from cohortkit.plans.cohort import Cohort
+from cohortkit.session import new_output_dir
 from cohortkit.sources.manifest import file_manifest
 from cohortkit.sources.sheet import dictionary_from_rows, read_sheet_csv
 from cohortkit.sources.sinks import write_csv
@@ -84,6 +85,14 @@ def test_long_tables_and_labels(edge):
     assert [r["row_no"] for r in T.negative_value_audit(edge).collect()] == [6]
 
 
+def test_rows_missed_in_a_second_read_are_stored_all_the_same(spark, edge):
+    cohort = Cohort(spark, edge.raw, DICTIONARY)
+    # Stands for a sheet that came in another order when it was read again.
+    cohort._owned_as_read = lambda: edge.owned.where("row_no <> 5")
+    stored = cohort.persist(new_output_dir(spark, "missed_rows")).owned
+    assert sorted(stored.select("row_no", "owner").collect()) == sorted(edge.owned.select("row_no", "owner").collect())
+
+
 def test_baseline_tables(edge):
     age = A.baseline_age(edge).first()
     assert age["mean"] == pytest.approx(63.333333, abs=1e-6) and age["sd"] == pytest.approx(5.501515, abs=1e-6)
