@@ -5,10 +5,14 @@ container that maps its further words to a count, and a container that grows too
 one per next word. When a task's trie is full, its largest subtrees leave as runs of phrases in
 order. Spark merges all runs, each partition a range of phrases, and adds up their counts.
 
-Only phrases that can be frequent enter a trie. A first pass adds up how many phrases fall into each
-of a fixed number of buckets, two for each phrase. A phrase can only be frequent if both its buckets and
-those of all its parts reach the threshold, so this leaves out rare phrases and nothing else. The table of buckets has
-the same size for every corpus: the larger the corpus, the more rare phrases go through the tries.
+Only phrases that can be frequent enter a trie. Two earlier passes add up how many phrases fall into each
+of a number of buckets, two for each phrase: first words and pairs, then the longer phrases whose pairs can all
+be frequent. A phrase can only be frequent if both its buckets and those of all its parts reach the threshold,
+so this leaves out rare phrases and nothing else. The tables of buckets grow with the corpus up to ``MOST_BITS``;
+beyond about 10 GB of text, more and more rare phrases go through the tries.
+
+Every task sends its own count of each frequent phrase, so texts are read in one task per core
+(``spark.default.parallelism``), however many partitions they come in.
 """
 
 from __future__ import annotations
@@ -25,8 +29,9 @@ from cohortkit.llm.batches import in_small_batches
 from cohortkit.session import checkpointed
 
 LONGEST = 5
-BUCKET_BITS = 24
 SLICE_BITS = 16
+LEAST_BITS, MOST_BITS = 20, 27
+BYTES_PER_BUCKET = 64
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BLANK, _CUT = 1, 2
 _KIND = np.zeros(256, np.uint8)
@@ -41,6 +46,11 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29)) * np.uint64(0xD6E8FEB86659FD93)
 
 
+def _table(length: int) -> int:
+    """Which table of buckets holds phrases of ``length`` words."""
+    return int(length > 2)
+
+
 class _Words:
     """The words of a batch of texts: a code for each, their spelling, and which pieces they belong to."""
 
@@ -70,34 +80,44 @@ class _Words:
         self.code = words.indices.to_numpy().astype(np.int64)
         self.spelling = np.array(words.dictionary.to_pylist(), object)
 
-    def buckets(self) -> list[np.ndarray]:
-        """For each length, the two buckets of the phrase from each word on; -1 where the piece is too short."""
+    def candidates(self, bits: int, tables: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length, the two buckets of the phrase from each word on, and whether it may be frequent.
+
+        ``tables`` has a bit for each of the 2 ** ``bits`` buckets: the first for words and pairs, the second for longer phrases.
+        """
         hashes = pd.util.hash_array(self.spelling) if len(self.spelling) else np.zeros(0, np.uint64)
         seeds = pd.util.hash_array(np.array(self.langs, object)) if self.langs else np.zeros(0, np.uint64)
         single = hashes[self.code]
         running = seeds[self.lang] ^ single
-        found = []
+        passed = np.ones(len(running), bool)
         for length in range(1, LONGEST + 1):
             if length > 1:
                 running = running[:-1] * _STEP + single[length - 1 :]
                 running ^= running >> np.uint64(29)
+                # A phrase of n words needs both its parts of n - 1 words.
+                passed = passed[:-1] & passed[1:] & (self.piece[: len(running)] == self.piece[length - 1 :])
             # Each half of the table has its own bucket, so a rare phrase must meet frequent ones in both to pass.
-            halves = [(_mixed(running + np.uint64(half)) >> np.uint64(65 - BUCKET_BITS)).astype(np.int64) + (half << (BUCKET_BITS - 1)) for half in (0, 1)]
+            halves = [(_mixed(running + np.uint64(half)) >> np.uint64(65 - bits)).astype(np.int64) + (half << (bits - 1)) for half in (0, 1)]
             pair = np.stack(halves)
-            pair[:, self.piece[: len(running)] != self.piece[length - 1 :]] = -1
-            found.append(pair)
+            if _table(length) < len(tables):
+                table = tables[_table(length)]
+                for bucket in pair:
+                    passed = passed & (table[bucket >> 3] >> (7 - (bucket & 7)).astype(np.uint8) & 1).view(bool)
+            yield length, pair, passed
             if len(running) < 2:
                 break
-        return found
 
 
-def _bucket_counts(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """What each task finds per bucket, ``least`` at most, in slices."""
-    counts = np.zeros(1 << BUCKET_BITS, np.uint8)
+def _bucket_counts(batches: Iterator[pa.RecordBatch], least: int, bits: int, tables: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """What each task finds per bucket of the table after ``tables``, ``least`` at most, in slices."""
+    counts = np.zeros(1 << bits, np.uint8)
     for batch in batches:
-        for bucket in _Words(batch).buckets():
-            at, n = np.unique(bucket[bucket >= 0], return_counts=True)
-            counts[at] = np.minimum(counts[at] + n, least)
+        for length, buckets, passed in _Words(batch).candidates(bits, tables):
+            if _table(length) > len(tables):
+                break
+            if _table(length) == len(tables):
+                at, n = np.unique(buckets[:, passed], return_counts=True)
+                counts[at] = np.minimum(counts[at] + n, least)
     for part, values in enumerate(counts.reshape(-1, 1 << SLICE_BITS)):
         if values.any():
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([values.tobytes()])], ["part", "counts"])
@@ -155,7 +175,7 @@ class PhraseTrie:
             yield subtrees[first]
 
 
-def _runs(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, least: int) -> Iterator[pa.RecordBatch]:
+def _runs(batches: Iterator[pa.RecordBatch], bits: int, tables: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Runs of phrases that may be frequent, and the number of all words per language (an empty phrase)."""
     trie, totals = PhraseTrie(), {}
 
@@ -174,11 +194,8 @@ def _runs(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, least: int) -
         words = _Words(batch)
         for lang, n in enumerate(np.bincount(words.lang, minlength=len(words.langs))):
             totals[words.langs[lang]] = totals.get(words.langs[lang], 0) + int(n)
-        passed = np.ones(len(words.code), bool)
         group = words.lang.astype(np.int64)
-        for length, bucket in enumerate(words.buckets(), 1):
-            # A phrase of n words needs both its parts of n - 1 words.
-            passed = (passed if length == 1 else passed[:-1] & passed[1:]) & (bucket[0] >= 0) & frequent[bucket].all(axis=0)
+        for length, _, passed in words.candidates(bits, tables):
             at = np.flatnonzero(passed)
             if not len(at):
                 break
@@ -195,25 +212,38 @@ def _runs(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, least: int) -
     yield written([((lang,), n) for lang, n in totals.items()])
 
 
-def phrase_counts(docs: DataFrame, least: int = 100) -> DataFrame:
-    """``lang``, ``phrase``, ``words`` and ``n``: phrases of 1 to 5 words that occur at least ``least`` times in a language.
+def _bucket_bits(size: int) -> int:
+    """The size of a table of buckets for ``size`` bytes of text, as a power of two."""
+    return min(max((size // BYTES_PER_BUCKET).bit_length() + 1, LEAST_BITS), MOST_BITS)
 
-    An empty phrase of 0 words holds the number of all words of each language.
-    """
+
+def phrase_runs(docs: DataFrame, least: int = 100) -> DataFrame:
+    """``lang``, ``phrase``, ``words`` and ``n``: what each task counts of the phrases that may occur ``least`` times."""
     if not 1 <= least <= 127:
         raise ValueError("the threshold must be from 1 to 127")
+    context = docs.sparkSession.sparkContext
     texts = in_small_batches(docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang")))
-    parts = texts.mapInArrow(lambda batches: _bucket_counts(batches, least), "part int, counts binary")
-    slices = parts.repartition("part").mapInArrow(lambda batches: _added(batches, least), "part int, bits binary").collect()
-    frequent = np.zeros((1 << (BUCKET_BITS - SLICE_BITS), 1 << (SLICE_BITS - 3)), np.uint8)
-    for part, bits in slices:
-        frequent[part] = np.frombuffer(bits, np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    bits = _bucket_bits(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    texts = texts.coalesce(context.defaultParallelism)
+    shared = context.broadcast([])
+    for _ in range(_table(LONGEST) + 1):
+        def found(batches: Iterator[pa.RecordBatch], known=shared) -> Iterator[pa.RecordBatch]:
+            return _bucket_counts(batches, least, bits, known.value)
+
+        parts = texts.mapInArrow(found, "part int, counts binary").repartition("part")
+        table = np.zeros((1 << (bits - SLICE_BITS), 1 << (SLICE_BITS - 3)), np.uint8)
+        for part, marks in parts.mapInArrow(lambda batches: _added(batches, least), "part int, bits binary").collect():
+            table[part] = np.frombuffer(marks, np.uint8)
+        shared = context.broadcast([*shared.value, table.ravel()])
+    return texts.mapInArrow(lambda batches: _runs(batches, bits, shared.value), "lang string, phrase string, words int, n long")
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _runs(batches, np.unpackbits(shared.value.ravel()).view(bool), least)
 
-    runs = checkpointed(texts.mapInArrow(counted, "lang string, phrase string, words int, n long"))
+def phrase_counts(docs: DataFrame, least: int = 100) -> DataFrame:
+    """``lang``, ``phrase``, ``words`` and ``n``: phrases of 1 to 5 words that occur at least ``least`` times in a language.
+
+    An empty phrase of 0 words holds the number of all words of each language.
+    """
+    runs = checkpointed(phrase_runs(docs, least))
     merged = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
     return merged.where((F.col("n") >= least) | (F.col("words") == 0))
 

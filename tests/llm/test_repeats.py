@@ -86,6 +86,16 @@ def test_collocations_match_brute_force(spark, least, top):
     assert phrases.collocations(frame.limit(0)).count() == 0
 
 
+def test_a_frequent_phrase_is_sent_once_per_core_not_per_partition(spark):
+    docs = [(f"green tea w{i} green tea", "en") for i in range(400)]
+    frame = spark.createDataFrame(docs, "text string, lang string").repartition(40)
+    runs = [tuple(r) for r in phrases.phrase_runs(frame).collect()]
+    cores = spark.sparkContext.defaultParallelism
+    # Two words, their pair and the number of all words; the words that occur once stay out.
+    assert {r[1] for r in runs} == {"", "green", "tea", "green tea"} and len(runs) <= 4 * cores
+    assert sum(r[3] for r in runs if r[1] == "green tea") == 800
+
+
 def test_a_full_trie_spills_sorted_runs_and_loses_nothing():
     rng = random.Random(2)
     added, trie, spilled = Counter(), phrases.PhraseTrie(container=4), Counter()
