@@ -306,3 +306,14 @@ def test_rows_stored_by_key_are_grouped_and_joined_without_a_shuffle(spark):
     joined = stored.hint("merge").join(per_key, "k")
     assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
     assert joined.count() == 1000
+
+
+def test_wide_cells_fill_missing_events_and_keep_null_fields(spark):
+    view = spark.createDataFrame(
+        [(1, "a", [("x", None), None]), (2, None, []), (3, "c", None)], "id long, name string, visits array<struct<p: string, q: string>>"
+    )
+    cells = nested.wide_cells(view, "id", ["name"], [("visits", "visit", ["p", "q"])], {"visits": 2}, lambda c, _: c, "NaN")
+    got = {(r["id"], r["position"], r["column"]): r["value"] for r in cells.collect()}
+    names = ["name", "visit_1_p", "visit_1_q", "visit_2_p", "visit_2_q"]
+    values = {1: ["a", "x", "NaN", None, None], 2: [None] * 5, 3: ["c", None, None, None, None]}
+    assert got == {(key, i + 1, names[i]): v for key, row in values.items() for i, v in enumerate(row)}
