@@ -84,6 +84,8 @@ def to_json_docs(nested: DataFrame, key: str, doc: str = "doc") -> DataFrame:
 
 
 def write_nested_json(nested: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Write a folder of JSON Lines files, one object per row, nulls omitted."""
-    nested.write.mode(mode).option("dateFormat", "yyyy-MM-dd").option("ignoreNullFields", True).json(path)
+    """Write a folder of JSON Lines files, one object per row, nulls omitted.
+
+    The files are compressed with gzip, since field names repeated in every object are most of their text."""
+    nested.write.mode(mode).option("dateFormat", "yyyy-MM-dd").option("ignoreNullFields", True).option("compression", "gzip").json(path)
     return path

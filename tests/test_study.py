@@ -22,7 +22,7 @@ from cohortkit.plans.cohort import Cohort
 from cohortkit.session import new_output_dir
 from cohortkit.sources.manifest import file_manifest
 from cohortkit.sources.sheet import dictionary_from_rows, read_sheet_csv
-from cohortkit.sources.sinks import write_csv
+from cohortkit.sources.sinks import write_csv, write_nested_json
 from tests.conftest import data_dir
 
 DICTIONARY = dictionary_from_rows(
@@ -195,6 +195,14 @@ def test_nested_json_parses_back_to_the_view(edge):
         assert ("age_dx" in doc) == (row["age_dx"] is not None)
 
 
+def test_json_files_are_compressed_and_hold_every_subject(spark, edge, tmp_path):
+    view = X.export_view(edge)
+    write_nested_json(view, str(tmp_path / "json"))
+    names = [p.name for p in (tmp_path / "json").glob("part-*")]
+    assert names and all(n.endswith(".json.gz") for n in names)
+    assert sorted(r["id"] for r in spark.read.json(str(tmp_path / "json")).collect()) == sorted(r["id"] for r in view.collect())
+
+
 def test_unnesting_the_snapshot_gives_back_the_long_tables(spark):
     root = data_dir("sf0.001")
     c = Cohort.from_tables(spark, root)
