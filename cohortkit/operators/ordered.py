@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_CHUNK_ROWS = 1 << 20
+DEFAULT_CHUNK_ROWS = 1 << 15
 DEFAULT_HOT_ROWS = 1 << 16
 # Sorts after every real day number, so null dates come last.
 _NULL_DATE_DAYS = 2**31 - 1
@@ -33,6 +33,14 @@ def _chunk(order: str, chunk_rows: int) -> Column:
     return F.floor(F.col(order) / F.lit(chunk_rows))
 
 
+def _dealt(df: DataFrame, tasks: int | None, keys: Sequence[str]) -> DataFrame:
+    """Rows dealt by ``keys`` to ``tasks`` tasks, or to as many as Spark chooses.
+
+    Spark merges partitions by their compressed size. Sorted rows of a sheet can take 20 times that
+    in memory, so a large table is better dealt to a number of tasks that grows with its rows."""
+    return df if tasks is None else df.repartition(tasks, *keys)
+
+
 def fill_down(
     df: DataFrame,
     col: str,
@@ -40,12 +48,14 @@ def fill_down(
     within: Sequence[str] = (),
     out: str | None = None,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Carry the last non-null value of ``col`` down through rows ordered by ``order``.
 
     ``within`` restarts the fill in each group (for example each file). Rows before the
     first non-null value of their group stay null. ``order`` must be a unique whole-number
-    position; chunks are ``order div chunk_rows``.
+    position; chunks are ``order div chunk_rows``. ``tasks`` is how many tasks sort the rows
+    (see ``_dealt``).
     """
     out = out or col
     keys = list(within) + ["_fd_chunk"]
@@ -62,7 +72,7 @@ def fill_down(
         .over(Window.partitionBy(*within).orderBy("_fd_chunk").rowsBetween(Window.unboundedPreceding, -1))
         .alias("_fd_carry"),
     )
-    filled = staged.withColumn("_fd_local", local).join(carry, keys, "left")
+    filled = _dealt(staged, tasks, keys).withColumn("_fd_local", local).join(carry, keys, "left")
     return filled.withColumn(out, F.coalesce("_fd_local", "_fd_carry")).drop("_fd_chunk", "_fd_local", "_fd_carry")
 
 

@@ -30,7 +30,7 @@ from cohortkit.plans import study as S
 from cohortkit.sources.sheet import SheetColumn, load_dictionary, type_cell, type_sheet
 from cohortkit.sources.sinks import stored_by_key
 
-#: Sheet rows in one bucket of a persisted cohort.
+#: Sheet rows in one bucket of a persisted cohort, and in one task that sorts them.
 BUCKET_ROWS = 1 << 19
 
 
@@ -109,7 +109,7 @@ class Cohort:
         be a folder that every executor can reach, such as one below the checkpoint folder.
         """
         rows = _row_set(self.raw)
-        buckets = max(self.spark.sparkContext.defaultParallelism, -(-rows[0] // BUCKET_ROWS))
+        buckets = self.__dict__["tasks"] = self._tasks_for(rows[0])
         out = Cohort(self.spark, self.raw, self.dictionary, self._kin, self.chunk_rows, self.hot_rows)
         out.buckets = buckets
         given = "owned" in self.__dict__
@@ -124,6 +124,14 @@ class Cohort:
 
     # ---- sheet rows -------------------------------------------------------------------
 
+    def _tasks_for(self, rows: int) -> int:
+        return max(self.spark.sparkContext.defaultParallelism, -(-rows // BUCKET_ROWS))
+
+    @cached_property
+    def tasks(self) -> int:
+        """Tasks among which sheet rows are dealt when they are sorted, so that each gets a bounded number."""
+        return self._tasks_for(self.raw.count())
+
     @cached_property
     def text_columns(self) -> list[str]:
         return [c.name for c in self.dictionary if c.type.lower() == "character" and c.name not in S.FOLLOW_UP_UNIT]
@@ -157,7 +165,9 @@ class Cohort:
 
         Cells are typed before the fill-down, since typed rows take less than half the room of
         the text cells, with their many ways to write a missing value, in its shuffle."""
-        return fill_down(self.clean, S.KEY, S.ORDER, within=["export_file"], out="owner", chunk_rows=self.chunk_rows)
+        return fill_down(
+            self.clean, S.KEY, S.ORDER, within=["export_file"], out="owner", chunk_rows=self.chunk_rows, tasks=self.tasks
+        )
 
     def _owned_as_read(self) -> DataFrame:
         """``owned`` without a shuffle of rows that are stored right below their header.
@@ -170,7 +180,9 @@ class Cohort:
         apart = self._cleaned(self._typed(marked.where("owner IS NULL"))).withColumn("_apart", F.lit(True))
         headers = self.raw.select(S.ORDER, "export_file", header.alias(S.KEY)).where(F.col(S.KEY).isNotNull())
         both = apart.unionByName(headers, allowMissingColumns=True)
-        filled = fill_down(both, S.KEY, S.ORDER, within=["export_file"], out="owner", chunk_rows=self.chunk_rows)
+        filled = fill_down(
+            both, S.KEY, S.ORDER, within=["export_file"], out="owner", chunk_rows=self.chunk_rows, tasks=self.tasks
+        )
         return below.unionByName(filled.where("_apart").drop("_apart"))
 
     @cached_property

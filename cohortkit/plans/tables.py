@@ -251,7 +251,7 @@ def site_quality_summary(c: Cohort) -> DataFrame:
         S.ORDER, "site", "export_file", typed[S.KEY].alias(S.KEY),
         negative.alias("_negative"), blank.alias("_blank"), subject_field.alias("_subject_field"),
     )
-    owned = fill_down(flags, S.KEY, S.ORDER, within=["export_file"], out="owner", chunk_rows=c.chunk_rows)
+    owned = fill_down(flags, S.KEY, S.ORDER, within=["export_file"], out="owner", chunk_rows=c.chunk_rows, tasks=c.tasks)
     stray = F.col(S.KEY).isNull() & F.col("owner").isNotNull() & F.col("_subject_field")
 
     def count_if(cond):

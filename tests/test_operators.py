@@ -70,6 +70,13 @@ def test_row_number_is_dense_for_any_chunk_size(spark):
         assert [rec for _, rec in got] == list(range(1, len(positions) + 1))
 
 
+def test_rows_to_fill_are_dealt_to_the_given_number_of_tasks(spark):
+    df = spark.range(600).selectExpr("id AS pos", "id DIV 300 AS f", "IF(id % 50 = 3, id, NULL) AS v")
+    filled = fill_down(df, "v", "pos", within=["f"], out="w", chunk_rows=10, tasks=7)
+    assert filled.rdd.getNumPartitions() == 7
+    assert {r["pos"]: r["w"] for r in filled.collect()} == {p: (p - 3) // 50 * 50 + 3 if p % 300 >= 3 else None for p in range(600)}
+
+
 def _brute_sequence(rows):
     out = {}
     by_key = {}
