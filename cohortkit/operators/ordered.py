@@ -109,9 +109,11 @@ def filled_in_runs(value: Column, order: str, within: str) -> Column:
 
 
 def with_row_number(
-    df: DataFrame, order: str, out: str = "rec", chunk_rows: int = DEFAULT_CHUNK_ROWS
+    df: DataFrame, order: str, out: str = "rec", chunk_rows: int = DEFAULT_CHUNK_ROWS, tasks: int | None = None
 ) -> DataFrame:
-    """Dense record number 1, 2, 3, ... over the whole table by a unique position ``order``."""
+    """Dense record number 1, 2, 3, ... over the whole table by a unique position ``order``.
+
+    ``tasks`` is how many tasks sort the rows (see ``_dealt``)."""
     staged = df.withColumn("_rn_chunk", _chunk(order, chunk_rows))
     counts = staged.groupBy("_rn_chunk").agg(F.count(F.lit(1)).alias("_rn_n"))
     # One row per chunk: at most (table rows / chunk_rows) rows, so this window is small.
@@ -124,7 +126,7 @@ def with_row_number(
     )
     local = F.row_number().over(Window.partitionBy("_rn_chunk").orderBy(order))
     return (
-        staged.withColumn("_rn_local", local)
+        _dealt(staged, tasks, ["_rn_chunk"]).withColumn("_rn_local", local)
         .join(offsets, "_rn_chunk", "left")
         .withColumn(out, (F.col("_rn_offset") + F.col("_rn_local")).cast("bigint"))
         .drop("_rn_chunk", "_rn_local", "_rn_offset")

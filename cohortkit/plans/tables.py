@@ -318,7 +318,7 @@ def archived_flat_table(c: Cohort) -> DataFrame:
     text = {t: F.replace(F.col(t), F.lit(" "), F.lit("_")) for t in c.text_columns}
     positive = {n: F.when(F.col(n) > 0, F.col(n)) for n in S.MASKED_NUMBERS}
     staged = c.owned.withColumns({**text, **positive}).withColumn("fam_hx", F.replace(F.col("fam_hx"), F.lit("_"), F.lit("")))
-    filled = with_row_number(staged, S.ORDER, out="rec", chunk_rows=c.chunk_rows)
+    filled = with_row_number(staged, S.ORDER, out="rec", chunk_rows=c.chunk_rows, tasks=c.tasks)
     lookup = c.kin.select("relation", F.col("degree").cast("int").alias("degree"))
     with_degree = enrich(filled, lookup, F.col("fam_hx"), "relation", ["degree"])
     return with_degree.select(

@@ -77,6 +77,12 @@ def test_rows_to_fill_are_dealt_to_the_given_number_of_tasks(spark):
     assert {r["pos"]: r["w"] for r in filled.collect()} == {p: (p - 3) // 50 * 50 + 3 if p % 300 >= 3 else None for p in range(600)}
 
 
+def test_rows_to_number_are_dealt_to_the_given_number_of_tasks(spark):
+    numbered = with_row_number(spark.range(0, 1200, 2).toDF("pos"), "pos", chunk_rows=10, tasks=7)
+    assert numbered.rdd.getNumPartitions() == 7
+    assert sorted((r["pos"], r["rec"]) for r in numbered.collect()) == [(2 * i, i + 1) for i in range(600)]
+
+
 def _brute_sequence(rows):
     out = {}
     by_key = {}
